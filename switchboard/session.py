@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,3 +51,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    jpath, fs = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
+
+
+def new_version(spark: SparkSession, kind: str, data_root: str) -> str:
+    """A fresh folder for one fit of artifact ``kind``; earlier versions are left in place."""
+    return f"{artifact_dir(spark, kind, data_root)}/v{time.time_ns():020d}"
+
+
+def mark_complete(spark: SparkSession, version_path: str) -> None:
+    """Mark a version folder as fully written; readers ignore versions without the mark."""
+    jpath, fs = _fs(spark, f"{version_path}/_COMPLETE")
+    fs.create(jpath, True).close()
+
+
+def latest_version(spark: SparkSession, kind: str, data_root: str) -> str | None:
+    """The newest completely written version of artifact ``kind``, or None."""
+    base = artifact_dir(spark, kind, data_root)
+    for name in reversed(list_dir(spark, base)):
+        if name.startswith("v") and path_exists(spark, f"{base}/{name}/_COMPLETE"):
+            return f"{base}/{name}"
+    return None
