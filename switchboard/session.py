@@ -53,7 +53,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """(Hadoop path, file system) for ``path``."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -61,7 +62,7 @@ def _fs(spark: SparkSession, path: str):
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    jpath, fs = _fs(spark, path)
+    jpath, fs = file_system(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
@@ -74,7 +75,7 @@ def new_version(spark: SparkSession, kind: str, data_root: str) -> str:
 
 def mark_complete(spark: SparkSession, version_path: str) -> None:
     """Mark a version folder as fully written; readers ignore versions without the mark."""
-    jpath, fs = _fs(spark, f"{version_path}/_COMPLETE")
+    jpath, fs = file_system(spark, f"{version_path}/_COMPLETE")
     fs.create(jpath, True).close()
 
 

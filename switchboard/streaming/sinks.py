@@ -1,0 +1,68 @@
+"""Exactly-once table appends from ``foreachBatch``.
+
+Structured Streaming may run a micro-batch again after a failure. Each batch is
+written to its own attempt folder, and a commit marker named after the batch id
+is then created atomically (create-if-absent). A batch whose marker exists is
+skipped, and readers only read the attempt each marker names, so a replayed or
+half-written batch never counts twice. Nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from switchboard.session import file_system, list_dir, path_exists
+
+
+def _marker(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir}/_commits/{batch_id:012d}"
+
+
+def committed_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """batch id -> attempt folder, for every committed batch of ``table_dir``."""
+    out = {}
+    for name in list_dir(spark, f"{table_dir}/_commits"):
+        if not name.isdigit():
+            continue
+        jpath, fs = file_system(spark, f"{table_dir}/_commits/{name}")
+        stream = fs.open(jpath)
+        try:
+            reader = spark.sparkContext._jvm.java.io.BufferedReader(
+                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            attempt = reader.readLine()
+        finally:
+            stream.close()
+        out[int(name)] = f"{table_dir}/data/batch={int(name)}/attempt={attempt}"
+    return out
+
+
+def append_batch(batch: DataFrame, batch_id: int, table_dir: str) -> bool:
+    """Append one micro-batch exactly once; returns False when it was already committed."""
+    spark = batch.sparkSession
+    marker = _marker(table_dir, batch_id)
+    if path_exists(spark, marker):
+        return False
+    attempt = uuid.uuid4().hex
+    batch.write.mode("errorifexists").parquet(f"{table_dir}/data/batch={batch_id}/attempt={attempt}")
+    jpath, fs = file_system(spark, marker)
+    try:
+        out = fs.create(jpath, False)
+    except Exception:
+        if path_exists(spark, marker):
+            return False
+        raise
+    try:
+        out.write(bytearray(attempt.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
+def read_committed(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """Union of every committed batch of ``table_dir``."""
+    paths = [p for _, p in sorted(committed_batches(spark, table_dir).items())]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
