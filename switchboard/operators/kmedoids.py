@@ -16,6 +16,7 @@ many tasks. The cost is O(n log n) per round instead of O(n^2).
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from switchboard.operators.gower import GowerModel, distances_to
 
 TIE_TOLERANCE = 1e-9
-DEFAULT_BUCKETS = 64
+MIN_BUCKETS = 8
+MAX_BUCKETS = 4096
+ROWS_PER_BUCKET = 1_000_000
 
 
 def seed_medoids(df: DataFrame, key: str, model: GowerModel, k: int, seed: int) -> list[dict]:
@@ -59,10 +62,16 @@ def assign(df: DataFrame, key: str, model: GowerModel, medoids: list[dict]) -> D
     )
 
 
-def value_bounds(df: DataFrame, model: GowerModel, buckets: int = DEFAULT_BUCKETS) -> dict[str, list[float]]:
-    """Approximate quantiles of each numeric feature, used as literal bucket edges."""
+def value_bounds(df: DataFrame, model: GowerModel, buckets: int | None = None) -> dict[str, list[float]]:
+    """Approximate quantiles of each numeric feature, used as literal bucket edges.
+
+    By default there is one value range per million rows (at least 8, at most
+    4096), so each window task sees a bounded slice of a cluster's values.
+    """
     if not model.numeric:
         return {}
+    if buckets is None:
+        buckets = max(MIN_BUCKETS, min(MAX_BUCKETS, math.ceil(df.count() / ROWS_PER_BUCKET)))
     probs = [i / buckets for i in range(1, buckets)]
     qs = df.approxQuantile([c for c in model.numeric], probs, 1.0 / (4 * buckets))
     return {c: sorted({q for q in qs[i] if q is not None}) for i, c in enumerate(model.numeric)}
@@ -74,53 +83,73 @@ def _bucket(col: F.Column, bounds: list[float]) -> F.Column:
     return reduce(lambda a, b: a + b, [F.when(col >= F.lit(q), 1).otherwise(0) for q in bounds])
 
 
-def _numeric_contribution(assigned: DataFrame, c: str, rng: float, bounds: list[float],
-                          sizes: DataFrame) -> DataFrame:
-    """(cluster, feature, vkey, contrib): sum over members of |v - y|, divided by the range."""
-    vals = assigned.groupBy("cluster", F.col(c).cast("double").alias("v")).agg(
-        F.count(F.lit(1)).alias("cnt")
-    ).withColumn("b", _bucket(F.col("v"), bounds))
-    per_bucket = vals.groupBy("cluster", "b").agg(
+def _numeric_contributions(assigned: DataFrame, model: GowerModel, bounds: dict[str, list[float]]) -> DataFrame:
+    """(cluster, feature, vkey, contrib) for every numeric feature in one pass.
+
+    contrib is the sum over the cluster's members of |v - y| divided by the
+    feature's range. Values are counted per (cluster, feature, value); running
+    counts and sums come from a window per (cluster, feature, value range),
+    shifted by the totals of the ranges before it.
+    """
+    values = assigned.select(
+        "cluster",
+        F.explode(F.array(*[
+            F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in model.numeric
+        ])).alias("p"),
+    ).select("cluster", "p.feature", "p.v")
+    counted = values.groupBy("cluster", "feature", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    bucket = None
+    for c in model.numeric:
+        b = _bucket(F.col("v"), bounds.get(c, []))
+        bucket = F.when(F.col("feature") == c, b) if bucket is None else bucket.when(F.col("feature") == c, b)
+    counted = counted.withColumn("b", bucket)
+    per_bucket = counted.groupBy("cluster", "feature", "b").agg(
         F.sum("cnt").alias("bc"), F.sum(F.col("cnt") * F.col("v")).alias("bs")
     )
-    before = Window.partitionBy("cluster").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy("cluster", "feature")
+    before = group.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        "cluster", "b",
+        "cluster", "feature", "b",
         F.coalesce(F.sum("bc").over(before), F.lit(0)).alias("oc"),
         F.coalesce(F.sum("bs").over(before), F.lit(0.0)).alias("os"),
+        F.sum("bc").over(group).alias("n"),
+        F.sum("bs").over(group).alias("total"),
     )
-    upto = Window.partitionBy("cluster", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    running = vals.select(
-        "cluster", "b", "v",
+    upto = Window.partitionBy("cluster", "feature", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    running = counted.select(
+        "cluster", "feature", "b", "v",
         F.sum("cnt").over(upto).alias("rc"),
         F.sum(F.col("cnt") * F.col("v")).over(upto).alias("rs"),
-    ).join(offsets, ["cluster", "b"]).join(sizes, "cluster")
+    ).join(offsets, ["cluster", "feature", "b"])
     c_le = F.col("oc") + F.col("rc")
     p_le = F.col("os") + F.col("rs")
-    total = F.col("v") * (2 * c_le - F.col("n")) + F.col(f"s__{c}") - 2 * p_le
-    contrib = F.lit(0.0) if not rng else total / F.lit(rng)
+    summed = F.col("v") * (2 * c_le - F.col("n")) + F.col("total") - 2 * p_le
+    ranges = F.create_map(*[x for c in model.numeric for x in (F.lit(c), F.lit(float(model.ranges.get(c, 0.0))))])
+    rng = F.element_at(ranges, F.col("feature"))
     return running.select(
-        "cluster", F.lit(c).alias("feature"), F.col("v").cast("string").alias("vkey"), contrib.alias("contrib")
+        "cluster", "feature", F.col("v").cast("string").alias("vkey"),
+        F.when(rng > 0, summed / rng).otherwise(F.lit(0.0)).alias("contrib"),
     )
 
 
 def member_costs(assigned: DataFrame, key: str, model: GowerModel,
                  bounds: dict[str, list[float]]) -> DataFrame:
     """(key, cluster, cost): each member's summed Gower distance to its cluster's members."""
-    sizes = assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(F.col(c).cast("double")).alias(f"s__{c}") for c in model.numeric],
-    )
     parts = []
-    for c in model.numeric:
-        parts.append(_numeric_contribution(assigned, c, model.ranges.get(c, 0.0), bounds.get(c, []), sizes))
-    for c in model.categorical:
-        same = assigned.groupBy("cluster", F.col(c).alias("vkey")).agg(F.count(F.lit(1)).alias("same"))
-        parts.append(
-            same.join(sizes.select("cluster", "n"), "cluster").select(
-                "cluster", F.lit(c).alias("feature"), "vkey", (F.col("n") - F.col("same")).cast("double").alias("contrib")
-            )
-        )
+    if model.numeric:
+        parts.append(_numeric_contributions(assigned, model, bounds))
+    if model.categorical:
+        sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
+        cats = assigned.select(
+            "cluster",
+            F.explode(F.array(*[
+                F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("vkey")) for c in model.categorical
+            ])).alias("p"),
+        ).select("cluster", "p.feature", "p.vkey")
+        same = cats.groupBy("cluster", "feature", "vkey").agg(F.count(F.lit(1)).alias("same"))
+        parts.append(same.join(F.broadcast(sizes), "cluster").select(
+            "cluster", "feature", "vkey", (F.col("n") - F.col("same")).cast("double").alias("contrib")
+        ))
     contrib = reduce(DataFrame.unionByName, parts)
     weights = F.create_map(*[x for c in model.features for x in (F.lit(c), F.lit(model.weight(c)))])
     keyed = assigned.select(
@@ -147,16 +176,20 @@ def update_medoids(df: DataFrame, key: str, model: GowerModel, medoids: list[dic
     cost and the new medoid's feature values. Costs within ``TIE_TOLERANCE`` of
     the cluster minimum are tied, and the smallest id among them wins.
     """
-    assigned = assign(df, key, model, medoids)
-    costs = member_costs(assigned, key, model, bounds)
-    lowest = costs.groupBy("cluster").agg(F.min("cost").alias("low"), F.count(F.lit(1)).alias("members"))
-    chosen = (
-        costs.join(lowest, "cluster")
-        .where(F.col("cost") <= F.col("low") + F.lit(TIE_TOLERANCE))
-        .groupBy("cluster", "members")
-        .agg(F.min(key).alias("new_medoid"), F.min_by("cost", key).alias("cost"))
-    )
-    rows = chosen.join(df.select(F.col(key).alias("new_medoid"), *model.features), "new_medoid").collect()
+    assigned = assign(df, key, model, medoids).select(key, "cluster", *model.features).persist()
+    costs = member_costs(assigned, key, model, bounds).persist()
+    try:
+        lowest = costs.groupBy("cluster").agg(F.min("cost").alias("low"), F.count(F.lit(1)).alias("members"))
+        chosen = (
+            costs.join(F.broadcast(lowest), "cluster")
+            .where(F.col("cost") <= F.col("low") + F.lit(TIE_TOLERANCE))
+            .groupBy("cluster", "members")
+            .agg(F.min(key).alias("new_medoid"), F.min_by("cost", key).alias("cost"))
+        )
+        rows = chosen.join(assigned.select(F.col(key).alias("new_medoid"), *model.features), "new_medoid").collect()
+    finally:
+        costs.unpersist()
+        assigned.unpersist()
     by_cluster = {r["cluster"]: r.asDict() for r in rows}
     out = []
     for j, m in enumerate(medoids):
