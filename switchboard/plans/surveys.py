@@ -78,9 +78,17 @@ def one_hot_text() -> dict[str, F.Column]:
 
 
 def clean_surveys(raw: DataFrame) -> DataFrame:
-    """The clean survey table from the raw export (see the module docstring)."""
-    once = raw.dropDuplicates(["response_id"])
-    valid = once.where(is_valid_answer()).withColumn("score", F.col("short_answer").cast("int"))
+    """The clean survey table from the raw export (see the module docstring).
+
+    Copies of a response are identical, so invalid answers are dropped before
+    the copies are collapsed, which keeps them out of the shuffle.
+    """
+    return clean_columns(raw.where(is_valid_answer()).dropDuplicates(["response_id"]))
+
+
+def clean_columns(valid: DataFrame) -> DataFrame:
+    """Typed and recoded columns of valid responses (copies not collapsed)."""
+    valid = valid.withColumn("score", F.col("short_answer").cast("int"))
     return valid.select(
         "response_id", "subscriber_id", "call_id", "survey_ts", "survey_name", "score",
         F.col("sentiment").alias("stored_sentiment"),
@@ -153,7 +161,9 @@ def survey_category_index(spark: SparkSession, root: str) -> DataFrame:
 def survey_one_hot(spark: SparkSession, root: str) -> DataFrame:
     """Long-form one-hot indicators of the 23 categorical inputs, per response and dummy."""
     clean = survey_ingest_clean(spark, root)
-    vocab = vocabulary(clean, ONE_HOT_COLUMNS, text=one_hot_text())
+    # Copies of a response carry the same values, so the vocabulary needs no de-duplication.
+    valid = clean_columns(read_surveys(spark, root).where(is_valid_answer()))
+    vocab = vocabulary(valid, ONE_HOT_COLUMNS, text=one_hot_text())
     return one_hot_long(clean, "response_id", ONE_HOT_COLUMNS, vocab, text=one_hot_text())
 
 

@@ -51,6 +51,16 @@ def latest_records(calls: DataFrame) -> DataFrame:
     )
 
 
+def latest_values(calls: DataFrame, columns: list[str]) -> DataFrame:
+    """``call_id`` plus ``columns`` taken from each call's latest delivered version.
+
+    Each column is its own ``max_by`` over upload_date, which keeps fixed-width
+    buffers in a hash aggregation and reads only the named columns; versions
+    with equal upload_date are identical, so the columns stay consistent.
+    """
+    return calls.groupBy("call_id").agg(*[F.max_by(c, "upload_date").alias(c) for c in columns])
+
+
 def call_log_latest(spark: SparkSession, root: str) -> DataFrame:
     """The current call table: the latest delivered version of every call."""
     return latest_records(read_calls(spark, root))
@@ -63,7 +73,8 @@ def write_call_log_latest(spark: SparkSession, root: str, out_dir: str) -> None:
 
 def hourly_series(spark: SparkSession, root: str) -> DataFrame:
     """``hour_start, position, calls`` over the whole span of the current call table."""
-    return zero_filled_series(call_log_latest(spark, root).select("call_start"), "call_start")
+    latest = latest_values(read_calls(spark, root), ["call_start"])
+    return zero_filled_series(latest, "call_start")
 
 
 def hourly_call_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +88,7 @@ def hourly_call_volume_by_skill(spark: SparkSession, root: str) -> DataFrame:
     Skills are the skills table plus any other skill_id seen in calls. The hour
     grid is generated per skill from literal bounds, then joined with the counts.
     """
-    latest = call_log_latest(spark, root).select("skill_id", "call_start")
+    latest = latest_values(read_calls(spark, root), ["skill_id", "call_start"])
     bounds = hour_bounds(latest, "call_start")
     skills = read_table(spark, root, "skills").select("skill_id", "skill_name")
     seen = latest.select("skill_id").distinct()
