@@ -71,6 +71,11 @@ def with_positions(df: DataFrame, order: list[Column | str], group: list[str] |
     )
 
 
+def first_rows(df: DataFrame, order: list[Column | str], n: int) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a top-n sort: each task keeps only n rows)."""
+    return df.orderBy(*order).limit(n)
+
+
 def group_counts(df: DataFrame, group: list[str] | None = None, name: str = "__total") -> DataFrame:
     """Attach the row count of each group (or of the whole frame) as ``name``."""
     group = group or []

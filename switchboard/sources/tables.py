@@ -130,13 +130,19 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+# Text that spreadsheet exports write for a missing value.
+DEFAULT_NULL_TOKENS = ("", "NA", "N/A", "#N/A", "NULL", "NaN", "nan", "null")
+
+
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
+               null_tokens: tuple[str, ...] | None = None) -> DataFrame:
     """Read one export with its declared schema.
 
     ``fmt`` is ``parquet`` (the default) or ``csv``. A CSV export is read with a
     header, every column as text in ISO-8859-1 (the survey tool writes Latin-1),
     and then cast to the declared types with ``try_cast``, so that unreadable
-    text becomes NULL instead of failing the job.
+    text becomes NULL instead of failing the job. ``null_tokens`` (for example
+    ``DEFAULT_NULL_TOKENS``) are read as NULL in every text column.
     """
     schema = SCHEMAS[name]
     path = table_path(root, name, fmt)
@@ -150,6 +156,10 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
             .option("encoding", "ISO-8859-1")
             .csv(path)
         )
+        if null_tokens:
+            raw = raw.select(*[
+                F.when(~F.col(f.name).isin(list(null_tokens)), F.col(f.name)).alias(f.name) for f in schema.fields
+            ])
         return raw.select(
             *[
                 F.col(f.name) if f.dataType.simpleString() == "string"
@@ -178,6 +188,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "p
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.option("header", True).csv(path)
+        (writer.option("header", True)
+         .option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False)
+         .csv(path))
     else:
         raise ValueError(f"unsupported format {fmt!r}")
