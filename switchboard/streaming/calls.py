@@ -25,7 +25,13 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from switchboard.functions.columns import hour_start
 from switchboard.plans.volume import latest_records
 from switchboard.sources.tables import CALLS_SCHEMA
-from switchboard.streaming.sinks import append_batch, read_committed
+from switchboard.streaming.sinks import (
+    append_batch,
+    committed_batches,
+    latest_snapshot,
+    read_committed,
+    snapshot_folder,
+)
 
 
 def call_record_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -55,8 +61,37 @@ def upsert_call_stream(spark: SparkSession, landing_dir: str, table_dir: str, ch
 
 
 def current_call_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored call table: one row per call, the latest delivered version."""
-    return latest_records(read_committed(spark, table_dir, CALLS_SCHEMA))
+    """The stored call table: one row per call, the latest delivered version.
+
+    Reads the newest compacted snapshot plus the batches committed after it.
+    """
+    snap = latest_snapshot(spark, table_dir)
+    if snap is None:
+        return latest_records(read_committed(spark, table_dir, CALLS_SCHEMA))
+    upto, folder = snap
+    merged = spark.read.schema(CALLS_SCHEMA).parquet(folder).unionByName(
+        read_committed(spark, table_dir, CALLS_SCHEMA, after=upto)
+    )
+    return latest_records(merged)
+
+
+def compact_call_table(spark: SparkSession, table_dir: str) -> str | None:
+    """Write the current call table as a snapshot covering every committed batch.
+
+    Later reads start from the snapshot, so their cost no longer grows with the
+    number of batches. Earlier snapshots and batches are left in place.
+    """
+    batches = committed_batches(spark, table_dir)
+    if not batches:
+        return None
+    upto = max(batches)
+    snap = latest_snapshot(spark, table_dir)
+    if snap is not None and snap[0] >= upto:
+        return snap[1]
+    current = current_call_table(spark, table_dir)
+    folder = snapshot_folder(table_dir, upto)
+    current.write.mode("errorifexists").parquet(folder)
+    return folder
 
 
 STATE_SCHEMA = StructType([StructField("upload_micros", LongType()), StructField("hour_micros", LongType())])

@@ -60,9 +60,22 @@ def append_batch(batch: DataFrame, batch_id: int, table_dir: str) -> bool:
     return True
 
 
-def read_committed(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """Union of every committed batch of ``table_dir``."""
-    paths = [p for _, p in sorted(committed_batches(spark, table_dir).items())]
+def read_committed(spark: SparkSession, table_dir: str, schema, after: int | None = None) -> DataFrame:
+    """Union of the committed batches of ``table_dir`` (only those after batch ``after``)."""
+    paths = [p for b, p in sorted(committed_batches(spark, table_dir).items()) if after is None or b > after]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    """(last batch id included, folder) of the newest complete snapshot, or None."""
+    base = f"{table_dir}/_snapshots"
+    for name in reversed(list_dir(spark, base)):
+        if name.startswith("upto=") and path_exists(spark, f"{base}/{name}/_SUCCESS"):
+            return int(name.split("=")[1]), f"{base}/{name}"
+    return None
+
+
+def snapshot_folder(table_dir: str, upto: int) -> str:
+    return f"{table_dir}/_snapshots/upto={upto:012d}"
