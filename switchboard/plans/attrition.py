@@ -302,10 +302,10 @@ def attrition_slot_indexing(spark: SparkSession, root: str, max_categories: int
     ])).alias("p")).select("p.*").distinct()
     from pyspark.sql import Window
 
-    per_slot = Window.partitionBy("slot")
+    # Count values per slot with an aggregate, so only slots with few values reach the window.
+    small = long.groupBy("slot").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= max_categories)
     order = Window.partitionBy("slot").orderBy(F.col("value") != 0.0, F.col("value"))
-    counted = long.withColumn("n", F.count(F.lit(1)).over(per_slot))
-    return counted.where(F.col("n") <= max_categories).select(
+    return long.join(F.broadcast(small), "slot").select(
         "slot", "value", (F.row_number().over(order) - 1).cast("int").alias("category_index")
     )
 
