@@ -171,6 +171,19 @@ def attrition_model_reload(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def attrition_scores(spark: SparkSession, root: str, learner: str = "forest", refit: bool = False) -> DataFrame:
+    """Scores from the chosen attrition learner: forest, boosted, svm or kmeans."""
+    if learner == "forest":
+        return attrition_random_forest(spark, root, refit)
+    if learner == "boosted":
+        return attrition_boosted_trees(spark, root, refit=refit)
+    if learner == "svm":
+        return attrition_linear_svm(spark, root, refit)
+    if learner == "kmeans":
+        return attrition_kmeans(spark, root)
+    raise ValueError(f"unknown learner {learner!r}")
+
+
 # ---------------------------------------------------------------- clustering
 
 
