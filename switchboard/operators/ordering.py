@@ -35,9 +35,17 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def numbered(df: DataFrame, order: list[Column | str], name: str = "position",
+             bucket_key: Column | None = None) -> tuple[DataFrame, int]:
+    """``with_positions`` without groups, also returning the row count (from the bucket sizes)."""
+    holder: dict = {}
+    out = with_positions(df, order, name=name, bucket_key=bucket_key, _total=holder)
+    return out, holder["n"]
+
+
 def with_positions(df: DataFrame, order: list[Column | str], group: list[str] | None = None,
                    name: str = "position", bucket_key: Column | None = None,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, _total: dict | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order`` within each ``group``.
 
     ``order`` must make rows unique within a group, so the numbering is exact and
@@ -59,13 +67,24 @@ def with_positions(df: DataFrame, order: list[Column | str], group: list[str] |
         bucket = F.lit(0)
     bucketed = keyed.withColumn("__bucket", bucket.cast("int")).drop(tmp)
     parts = [*group, "__bucket"]
-    counts = bucketed.groupBy(*parts).agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.partitionBy(*group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*parts, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
     inner = Window.partitionBy(*parts).orderBy(*order_cols)
     numbered = bucketed.withColumn("__rn", F.row_number().over(inner))
+    counts = bucketed.groupBy(*parts).agg(F.count(F.lit(1)).alias("__n"))
+    if not group:
+        # One row per bucket: the running offsets are computed on the driver and inlined.
+        sizes = {r["__bucket"]: r["__n"] for r in counts.collect()}
+        offsets, running = [], 0
+        for i in range(len(bounds) + 1):
+            offsets.append(running)
+            running += sizes.get(i, 0)
+        if _total is not None:
+            _total["n"] = running
+        offset = F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<bigint>"), F.col("__bucket") + 1)
+        return numbered.withColumn(name, (offset + F.col("__rn")).cast("bigint")).drop("__bucket", "__rn")
+    running_w = Window.partitionBy(*group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets_df = counts.select(*parts, F.coalesce(F.sum("__n").over(running_w), F.lit(0)).alias("__offset"))
     return (
-        numbered.join(offsets, parts)
+        numbered.join(offsets_df, parts)
         .withColumn(name, (F.col("__offset") + F.col("__rn")).cast("bigint"))
         .drop("__bucket", "__rn", "__offset")
     )
@@ -93,8 +112,7 @@ def ordered_split(df: DataFrame, order: list[Column | str], fraction: float,
 
     Adds ``position`` (1-based) as well as ``name``.
     """
-    positioned = with_positions(df, order, bucket_key=bucket_key)
-    n = positioned.count()
+    positioned, n = numbered(df, order, bucket_key=bucket_key)
     cut = math.floor(fraction * n)
     return positioned.withColumn(
         name, F.when(F.col("position") <= F.lit(cut), labels[0]).otherwise(labels[1])
@@ -124,8 +142,7 @@ def exact_resample(df: DataFrame, key: str, n: int | None, seed: int) -> DataFra
     Rows are numbered by ``key`` (unique); draw d picks position
     floor(u(seed, d) * N) + 1. Returns ``draw`` (1..n) plus the drawn row.
     """
-    positioned = with_positions(df, [key])
-    total = positioned.count()
+    positioned, total = numbered(df, [key])
     if n is None:
         n = total
     if total == 0:

@@ -35,7 +35,7 @@ from switchboard.plans.staff import (
     attrition_features,
     split_features,
 )
-from switchboard.session import latest_version, mark_complete, new_version
+from switchboard.session import latest_version, mark_complete, new_version, sized_for_fit
 
 INDEXED = ["gender_index", "contract_type_index"]
 SLOTS = [*NUMERIC_FEATURES, *CATEGORY_FEATURES]
@@ -80,7 +80,7 @@ def _fit_or_load(spark: SparkSession, root: str, kind: str, pipeline: Pipeline,
         found = latest_version(spark, kind, root)
         if found:
             return PipelineModel.load(f"{found}/model")
-    train = train.persist()
+    train = sized_for_fit(train).persist()
     try:
         model = pipeline.fit(train)
     finally:
@@ -154,7 +154,7 @@ def attrition_metrics(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
 def attrition_model_reload(spark: SparkSession, root: str) -> DataFrame:
     """Fit the forest, save it, load it back, and score every test row with both."""
     rows = model_rows(spark, root)
-    train = rows.where("split = 'train'").persist()
+    train = sized_for_fit(rows.where("split = 'train'")).persist()
     fitted = forest_pipeline().fit(train)
     train.unpersist()
     path = new_version(spark, "attrition_forest", root)
@@ -192,7 +192,7 @@ def attrition_kmeans_model(spark: SparkSession, root: str, seed: int = 1):
     rows = model_rows(spark, root)
     pipe = Pipeline(stages=[*_encoders(), KMeans(k=2, seed=seed, maxIter=20, featuresCol="features",
                                                  predictionCol="raw_cluster")])
-    train = rows.where("split = 'train'").persist()
+    train = sized_for_fit(rows.where("split = 'train'")).persist()
     model = pipe.fit(train)
     train.unpersist()
     centres = [np.array(c) for c in model.stages[-1].clusterCenters()]
@@ -333,7 +333,9 @@ def attrition_risk_ranking(spark: SparkSession, root: str, folds: int = 5, seed:
     scored by a forest fitted on the other folds.
     """
     feats = model_rows(spark, root).drop("split")
-    dealt = feats.withColumn("fold", F.floor(seeded_unit(seed + 1000, *SPLIT_COLUMNS) * folds).cast("int")).persist()
+    dealt = sized_for_fit(
+        feats.withColumn("fold", F.floor(seeded_unit(seed + 1000, *SPLIT_COLUMNS) * folds).cast("int"))
+    ).persist()
     scored = None
     for k in range(folds):
         model = forest_pipeline(seed=seed).fit(dealt.where(F.col("fold") != k))

@@ -18,9 +18,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchboard.operators.ordering import seeded_order, with_positions
+from switchboard.operators.ordering import numbered, seeded_order
 from switchboard.operators.scaling import min_max_expr, min_max_stage, min_max_stats
-from switchboard.session import latest_version, mark_complete, new_version
+from switchboard.session import latest_version, mark_complete, new_version, sized_for_fit
 from switchboard.sources.tables import read_table
 
 KEY = "subscriber_id"
@@ -43,8 +43,7 @@ def complete_subscribers(spark: SparkSession, root: str) -> DataFrame:
 def with_split(rows: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Labelled rows by subscriber_id: first floor(f * n) 'train', the rest 'test'; unlabelled 'score'."""
     labelled = rows.where(F.col("called").isNotNull())
-    positioned = with_positions(labelled, [KEY])
-    n = positioned.count()
+    positioned, n = numbered(labelled, [KEY])
     cut = math.floor(fraction * n)
     split_lab = positioned.withColumn(
         "split", F.when(F.col("position") <= cut, "train").otherwise("test")
@@ -73,7 +72,9 @@ def train_propensity(spark: SparkSession, root: str, refit: bool = False) -> str
         if found:
             return found
     rows = with_split(complete_subscribers(spark, root))
-    train = rows.where(F.col("split") == "train").withColumn("label", F.col("called").cast("double")).persist()
+    train = sized_for_fit(
+        rows.where(F.col("split") == "train").withColumn("label", F.col("called").cast("double"))
+    ).persist()
     try:
         stats = min_max_stats(train, NUMBERS)
         model = propensity_pipeline(stats).fit(train)

@@ -32,7 +32,7 @@ from switchboard.plans.surveys import (
     state_text,
     survey_ingest_clean,
 )
-from switchboard.session import latest_version, mark_complete, new_version
+from switchboard.session import latest_version, mark_complete, new_version, sized_for_fit
 from switchboard.sources.tables import SURVEY_STATES
 
 KEY = "response_id"
@@ -90,7 +90,7 @@ def train_score_model(spark: SparkSession, root: str, refit: bool = False) -> st
         if found:
             return found
     rows = model_rows(spark, root, NUMERIC_80, "score")
-    train = rows.where("split = 'train'").withColumn("score_d", F.col("score").cast("double")).persist()
+    train = sized_for_fit(rows.where("split = 'train'").withColumn("score_d", F.col("score").cast("double"))).persist()
     try:
         stats = min_max_stats(train, [*NUMERIC_80, "score_d"])
         encoders, hot = _encoders(ONE_HOT_COLUMNS)
@@ -184,7 +184,7 @@ def train_stored_classifier(spark: SparkSession, root: str, refit: bool = False)
         if found:
             return found
     rows = model_rows(spark, root, NUMERIC_79, "stored_sentiment")
-    train = rows.where("split = 'train'").persist()
+    train = sized_for_fit(rows.where("split = 'train'")).persist()
     try:
         stats = min_max_stats(train, NUMERIC_79)
         model = _classifier_pipeline(ONE_HOT_COLUMNS, NUMERIC_79, min_max_stage(stats),
@@ -219,12 +219,15 @@ def sentiment_rebalance(spark: SparkSession, root: str, seed: int = REBALANCE_SE
     return rebalanced_training(train, seed).select(KEY, "sentiment")
 
 
-def _fit_balanced(train: DataFrame, penalty: float) -> PipelineModel:
-    balanced = rebalanced_training(train).persist()
+def _fit_candidates(train: DataFrame, penalties: list[float]) -> list[PipelineModel]:
+    """Rebalance and scale ``train`` once, then fit one classifier per penalty."""
+    balanced = sized_for_fit(rebalanced_training(train)).persist()
     try:
         stats = zscore_stats(balanced, NUMERIC_79)
-        return _classifier_pipeline(BALANCED_CATEGORIES, NUMERIC_79, zscore_stage(stats), "sentiment",
-                                    penalty).fit(balanced)
+        return [
+            _classifier_pipeline(BALANCED_CATEGORIES, NUMERIC_79, zscore_stage(stats), "sentiment", p).fit(balanced)
+            for p in penalties
+        ]
     finally:
         balanced.unpersist()
 
@@ -249,13 +252,12 @@ def train_balanced_classifier(spark: SparkSession, root: str, refit: bool = Fals
         val = train.where(F.col("position") > val_cut)
         best, best_acc = CANDIDATE_PENALTIES[0], -1.0
         if val.take(1):
-            for penalty in CANDIDATE_PENALTIES:
-                cand = _fit_balanced(early, penalty)
+            for penalty, cand in zip(CANDIDATE_PENALTIES, _fit_candidates(early, CANDIDATE_PENALTIES)):
                 acc = _class_probabilities(cand, cand.transform(val)).agg(
                     F.avg((F.col("predicted") == F.col("sentiment")).cast("double"))).first()[0]
                 if acc is not None and acc > best_acc:
                     best, best_acc = penalty, acc
-        model = _fit_balanced(train, best)
+        model = _fit_candidates(train, [best])[0]
     finally:
         train.unpersist()
     return _save(spark, root, "balanced_sentiment", model)

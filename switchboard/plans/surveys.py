@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from switchboard.functions.columns import lenient_number
 from switchboard.operators.encoding import frequency_index, one_hot_long, vocabulary
 from switchboard.operators.metrics import confusion_counts, overall_metrics, per_class_precision_recall
-from switchboard.operators.ordering import exact_resample, with_positions
+from switchboard.operators.ordering import exact_resample, numbered
 from switchboard.operators.profiling import table_profile
 from switchboard.sources.tables import (
     SURVEY_CATEGORIES,
@@ -192,8 +192,7 @@ def ordered_by_time(df: DataFrame, fraction: float = 0.8) -> DataFrame:
     """Add ``position`` by (survey_ts, response_id) and ``split``: first floor(f*n) train."""
     import math
 
-    positioned = with_positions(df, ["survey_ts", "response_id"], bucket_key=F.unix_micros("survey_ts"))
-    n = positioned.count()
+    positioned, n = numbered(df, ["survey_ts", "response_id"], bucket_key=F.unix_micros("survey_ts"))
     cut = math.floor(fraction * n)
     return positioned.withColumn("split", F.when(F.col("position") <= cut, "train").otherwise("test"))
 

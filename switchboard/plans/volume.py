@@ -25,7 +25,7 @@ from switchboard.operators.timeseries import (
     sliding_windows,
     zero_filled_series,
 )
-from switchboard.session import latest_version, mark_complete, new_version
+from switchboard.session import latest_version, mark_complete, new_version, sized_for_fit
 from switchboard.sources.tables import CALLS_SCHEMA, read_calls, read_table, write_table
 
 CALL_COLUMNS = [f.name for f in CALLS_SCHEMA.fields]
@@ -275,7 +275,7 @@ def train_volume_forecast(spark: SparkSession, root: str, max_rounds: int = MAX_
             return found
     series = hourly_series(spark, root)
     samples, stats = forecast_samples(series)
-    samples = samples.persist()
+    samples = sized_for_fit(samples).persist()
     try:
         train = samples.where(F.col("part") == "train")
         val = samples.where(F.col("part") == "validation")

@@ -86,3 +86,19 @@ def latest_version(spark: SparkSession, kind: str, data_root: str) -> str | None
         if name.startswith("v") and path_exists(spark, f"{base}/{name}/_COMPLETE"):
             return f"{base}/{name}"
     return None
+
+
+ROWS_PER_FIT_PARTITION = 50_000
+
+
+def sized_for_fit(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df`` with one partition per 50,000 rows (at least one) for iterative learners.
+
+    Every optimiser iteration is a Spark job over all partitions, so many tiny
+    partitions cost scheduling time without adding useful parallelism; large
+    inputs keep one partition per 50,000 rows. Only ever reduces partitions.
+    """
+    n = df.count() if rows is None else rows
+    target = max(1, -(-n // ROWS_PER_FIT_PARTITION))
+    current = df.rdd.getNumPartitions()
+    return df.coalesce(target) if target < current else df
