@@ -352,7 +352,7 @@ def attrition_risk_ranking(spark: SparkSession, root: str, folds: int = 5, seed:
     return ranked.unionByName(leavers).select("emp_no", "label", "risk", "risk_rank")
 
 
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL over views named like the tables.
 _DIST_SQL = " + ".join(f"(a.{c} - b.{c}) * (a.{c} - b.{c})" for c in NUMERIC_FEATURES)
 
 ATTRITION_SILHOUETTE_BY_LABEL_SQL = f"""

@@ -129,7 +129,7 @@ def propensity_training_shuffle(spark: SparkSession, root: str, seed: int = 1) -
     return seeded_order(train.select(KEY), KEY, seed).select(KEY, "position")
 
 
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL over views named like the tables.
 _COMPLETE_SQL = "SELECT * FROM subscribers WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in FEATURES)
 
 PROPENSITY_SCALED_FEATURES_SQL = f"""

@@ -211,7 +211,7 @@ def attrition_split_class_counts(spark: SparkSession, root: str, fraction: float
     return split.groupBy("split", "label").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# Reference SQL (DuckDB) for the exact staff queries, over views named like the tables.
+# Expected results of the exact staff queries, as DuckDB SQL over views named like the tables.
 _KPI_SQL = (
     "CASE WHEN regexp_full_match(regexp_replace({c}, '[%\\s]', '', 'g'), '-?[0-9]+(\\.[0-9]+)?') "
     "THEN CAST(regexp_replace({c}, '[%\\s]', '', 'g') AS DOUBLE) END"

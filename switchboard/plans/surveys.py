@@ -208,7 +208,7 @@ def survey_exact_resample(spark: SparkSession, root: str, n: int | None = None,
     return exact_resample(clean, "response_id", n, seed).select("draw", "response_id")
 
 
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL over views named like the tables.
 _VALID_SQL = "short_answer IN (" + ", ".join(f"'{a}'" for a in VALID_ANSWERS) + ")"
 
 

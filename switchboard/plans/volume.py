@@ -21,7 +21,6 @@ from switchboard.functions.columns import MICROS_PER_HOUR
 from switchboard.operators.timeseries import (
     hour_bounds,
     hourly_counts,
-    hours_between,
     sliding_windows,
     zero_filled_series,
 )
@@ -383,7 +382,7 @@ def next_hour_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the exact call-volume queries.
+# Expected results of the exact call-volume queries, as DuckDB SQL over views named like the tables.
 CALL_LOG_LATEST_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY call_id ORDER BY upload_date DESC) AS rn FROM calls

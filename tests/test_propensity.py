@@ -11,7 +11,7 @@ from tests.conftest import assert_same_rows, duck_query, table_root
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_scaled_features_match_reference_sql(spark, scale):
+def test_scaled_features_match_duckdb_sql(spark, scale):
     root = table_root(scale)
     assert_same_rows(propensity.propensity_scaled_features(spark, root).toPandas(),
                      duck_query(propensity.PROPENSITY_SCALED_FEATURES_SQL, root))

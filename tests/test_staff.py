@@ -1,4 +1,4 @@
-"""Staff exports: exact comparison with reference SQL and worked cases."""
+"""Staff exports: exact comparison with DuckDB SQL and worked cases."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, query, sql, scale):
+def test_matches_duckdb_sql(spark, query, sql, scale):
     root = table_root(scale)
     actual = query(spark, root).toPandas()
     expected = duck_query(sql, root)

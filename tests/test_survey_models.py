@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from switchboard.plans import survey_models

@@ -1,4 +1,4 @@
-"""Survey cleaning, encodings and stored-sentiment metrics against reference SQL."""
+"""Survey cleaning, encodings and stored-sentiment metrics against DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, query, sql, scale):
+def test_matches_duckdb_sql(spark, query, sql, scale):
     root = table_root(scale)
     assert_same_rows(query(spark, root).toPandas(), duck_query(sql, root))
 
