@@ -182,8 +182,12 @@ def read_calls(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFram
     return read_table(spark, root, "calls", fmt)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
-    """Result sink: write a result table as Parquet (default) or CSV with a header."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet") -> None:
+    """Result sink: write a result table as Parquet (default) or CSV with a header.
+
+    By default an existing folder is an error, never replaced: pass a new folder
+    per run (``mode="append"`` adds files to an existing table).
+    """
     writer = df.write.mode(mode)
     if fmt == "parquet":
         writer.parquet(path)
