@@ -60,6 +60,11 @@ def test_forecast_beats_last_value(spark):
     assert [r["round"] for r in curve] == list(range(1, stop.rounds_run + 1))
     assert stop.best_round <= stop.rounds_run <= 100
     assert min(r.validation_loss for r in curve) == pytest.approx(stop.best_validation_loss)
+    scaling = volume.volume_min_max_scaling(spark, root).where("split = 'train'")
+    lo, hi = scaling.agg(F.min("calls"), F.max("calls")).first()
+    val = volume.call_volume_forecast(spark, root).where("part = 'validation'")
+    val_mse = val.agg(F.avg(F.pow(F.col("predicted") - F.col("actual"), 2))).first()[0] / float(hi - lo) ** 2
+    assert val_mse == pytest.approx(stop.best_validation_loss, rel=1e-9)
     nxt = volume.next_hour_volume_forecast(spark, root).first()
     last = volume.hourly_call_volume(spark, root).agg(F.max("hour_start")).first()[0]
     assert (nxt.hour_start - last).total_seconds() == 3600
