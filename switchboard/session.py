@@ -92,13 +92,15 @@ ROWS_PER_FIT_PARTITION = 50_000
 
 
 def sized_for_fit(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """``df`` with one partition per 50,000 rows (at least one) for iterative learners.
+    """``df`` with one partition per 50,000 rows, but no fewer than the cluster's cores.
 
     Every optimiser iteration is a Spark job over all partitions, so many tiny
-    partitions cost scheduling time without adding useful parallelism; large
-    inputs keep one partition per 50,000 rows. Only ever reduces partitions.
+    partitions cost scheduling waves without adding useful parallelism; one
+    partition per core keeps every core busy in a single wave, and large inputs
+    keep one partition per 50,000 rows. Only ever reduces partitions.
     """
     n = df.count() if rows is None else rows
-    target = max(1, -(-n // ROWS_PER_FIT_PARTITION))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    target = max(cores, -(-n // ROWS_PER_FIT_PARTITION))
     current = df.rdd.getNumPartitions()
     return df.coalesce(target) if target < current else df
