@@ -40,6 +40,7 @@ REBALANCE_SEED = 123
 BALANCED_CATEGORIES = [c for c in ONE_HOT_COLUMNS if c not in ("survey_name", "device_brand")]
 VALIDATION_SHARE = 0.1
 CANDIDATE_PENALTIES = [0.0, 0.01, 0.1]
+STORED_PENALTIES = [0.01, 0.1, 10.0]
 EPS = 1e-15
 
 
@@ -177,8 +178,23 @@ def _classifier_pipeline(categories: list[str], numeric: list[str], scaler, labe
     ])
 
 
+def _fit_stored(train: DataFrame, penalties: list[float]) -> list[PipelineModel]:
+    stats = min_max_stats(train, NUMERIC_79)
+    return [
+        _classifier_pipeline(ONE_HOT_COLUMNS, NUMERIC_79, min_max_stage(stats), "stored_sentiment", p).fit(train)
+        for p in penalties
+    ]
+
+
 def train_stored_classifier(spark: SparkSession, root: str, refit: bool = False) -> str:
-    """Fit (or reuse) the stored-sentiment classifier: 79 numbers min-max scaled, 23 one-hot columns."""
+    """Fit (or reuse) the stored-sentiment classifier: 79 numbers min-max scaled, 23 one-hot columns.
+
+    The penalty is chosen by accuracy on the latest 10% of the training rows,
+    with candidates fitted on the earlier rows. The largest candidate penalty
+    shrinks the model towards the training class shares (it predicts the
+    commonest class); a lighter penalty is kept only when its validation
+    accuracy beats that by more than one standard error.
+    """
     if not refit:
         found = latest_version(spark, "stored_sentiment", root)
         if found:
@@ -186,9 +202,24 @@ def train_stored_classifier(spark: SparkSession, root: str, refit: bool = False)
     rows = model_rows(spark, root, NUMERIC_79, "stored_sentiment")
     train = sized_for_fit(rows.where("split = 'train'")).persist()
     try:
-        stats = min_max_stats(train, NUMERIC_79)
-        model = _classifier_pipeline(ONE_HOT_COLUMNS, NUMERIC_79, min_max_stage(stats),
-                                     "stored_sentiment", 0.01).fit(train)
+        n = train.count()
+        val_cut = math.floor((1 - VALIDATION_SHARE) * n)
+        early = train.where(F.col("position") <= val_cut).persist()
+        val = train.where(F.col("position") > val_cut)
+        best = STORED_PENALTIES[-1]
+        n_val = n - val_cut
+        if n_val > 0 and val_cut > 0:
+            scores = {}
+            for penalty, cand in zip(STORED_PENALTIES, _fit_stored(early, STORED_PENALTIES)):
+                scores[penalty] = _class_probabilities(cand, cand.transform(val)).agg(
+                    F.avg((F.col("predicted") == F.col("stored_sentiment")).cast("double"))).first()[0] or 0.0
+            prior = scores[STORED_PENALTIES[-1]]
+            margin = math.sqrt(max(prior * (1 - prior), 1e-12) / n_val)
+            fitted = max(STORED_PENALTIES[:-1], key=lambda p: (scores[p], p))
+            if scores[fitted] - prior > margin:
+                best = fitted
+        early.unpersist()
+        model = _fit_stored(train, [best])[0]
     finally:
         train.unpersist()
     return _save(spark, root, "stored_sentiment", model)
