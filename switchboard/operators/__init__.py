@@ -1,0 +1 @@
+"""Reusable DataFrame operators: ordering, sampling, encoding, scaling, metrics, distances, clustering."""
