@@ -14,7 +14,7 @@ import math
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchboard.functions.columns import MICROS_PER_HOUR
@@ -38,15 +38,18 @@ MIN_IMPROVEMENT = 1e-4
 def latest_records(calls: DataFrame) -> DataFrame:
     """One row per call_id: the record with the greatest upload_date.
 
-    A grouped ``max_by`` keeps partial aggregation on the map side, so exact
-    re-deliveries and superseded versions are collapsed before the shuffle.
-    Records with equal call_id and upload_date are identical, so ties are moot.
+    Written as ``row_number() = 1`` over (call_id, upload_date desc), which
+    Spark plans with a partial group limit before the shuffle: each task keeps
+    only its newest version of every call, so re-deliveries and superseded
+    versions -- however many copies one call has -- collapse before the
+    exchange. Records with equal call_id and upload_date are identical, so
+    ties are moot.
     """
-    packed = F.struct(*[F.col(c) for c in CALL_COLUMNS])
+    newest = Window.partitionBy("call_id").orderBy(F.col("upload_date").desc())
     return (
-        calls.groupBy("call_id")
-        .agg(F.max_by(packed, "upload_date").alias("r"))
-        .select(*[F.col(f"r.{c}").alias(c) for c in CALL_COLUMNS])
+        calls.withColumn("__version", F.row_number().over(newest))
+        .where(F.col("__version") == 1)
+        .select(*CALL_COLUMNS)
     )
 
 

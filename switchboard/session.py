@@ -102,5 +102,4 @@ def sized_for_fit(df: DataFrame, rows: int | None = None) -> DataFrame:
     n = df.count() if rows is None else rows
     cores = df.sparkSession.sparkContext.defaultParallelism
     target = max(cores, -(-n // ROWS_PER_FIT_PARTITION))
-    current = df.rdd.getNumPartitions()
-    return df.coalesce(target) if target < current else df
+    return df.coalesce(target)
