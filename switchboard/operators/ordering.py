@@ -90,6 +90,18 @@ def with_positions(df: DataFrame, order: list[Column | str], group: list[str] |
     )
 
 
+def one_per_key(df: DataFrame, key: list[str], newest: str | None = None) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``newest`` (any row when None).
+
+    Written as ``row_number() = 1``, which Spark plans with a partial group
+    limit before the shuffle, so every task keeps a single row per key and
+    copies collapse before the exchange -- also for a key with very many rows.
+    """
+    order = F.col(newest).desc() if newest else F.col(key[0])
+    w = Window.partitionBy(*key).orderBy(order)
+    return df.withColumn("__one", F.row_number().over(w)).where(F.col("__one") == 1).drop("__one")
+
+
 def first_rows(df: DataFrame, order: list[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows in ``order`` (a top-n sort: each task keeps only n rows)."""
     return df.orderBy(*order).limit(n)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from switchboard.functions.columns import lenient_number
 from switchboard.operators.encoding import frequency_index, one_hot_long, vocabulary
 from switchboard.operators.metrics import confusion_counts, overall_metrics, per_class_precision_recall
-from switchboard.operators.ordering import exact_resample, numbered
+from switchboard.operators.ordering import exact_resample, numbered, one_per_key
 from switchboard.operators.profiling import table_profile
 from switchboard.sources.tables import (
     SURVEY_CATEGORIES,
@@ -83,7 +83,7 @@ def clean_surveys(raw: DataFrame) -> DataFrame:
     Copies of a response are identical, so invalid answers are dropped before
     the copies are collapsed, which keeps them out of the shuffle.
     """
-    return clean_columns(raw.where(is_valid_answer()).dropDuplicates(["response_id"]))
+    return clean_columns(one_per_key(raw.where(is_valid_answer()), ["response_id"]))
 
 
 def clean_columns(valid: DataFrame) -> DataFrame:

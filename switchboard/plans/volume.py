@@ -14,10 +14,11 @@ import math
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.functions.columns import MICROS_PER_HOUR
+from switchboard.operators.ordering import one_per_key
 from switchboard.operators.timeseries import (
     hour_bounds,
     hourly_counts,
@@ -45,12 +46,7 @@ def latest_records(calls: DataFrame) -> DataFrame:
     exchange. Records with equal call_id and upload_date are identical, so
     ties are moot.
     """
-    newest = Window.partitionBy("call_id").orderBy(F.col("upload_date").desc())
-    return (
-        calls.withColumn("__version", F.row_number().over(newest))
-        .where(F.col("__version") == 1)
-        .select(*CALL_COLUMNS)
-    )
+    return one_per_key(calls, ["call_id"], newest="upload_date").select(*CALL_COLUMNS)
 
 
 def latest_values(calls: DataFrame, columns: list[str]) -> DataFrame:

@@ -58,3 +58,12 @@ def test_standardise_cases(spark):
     assert sorted(r.z_x for r in pop.collect()) == [-1.0, 1.0]
     samp, _ = standardise(df, ["x"], ddof=1)
     assert [round(r.z_x, 4) for r in samp.orderBy("x").collect()] == [-0.7071, 0.7071]
+
+
+def test_one_per_key_keeps_newest(spark):
+    from switchboard.operators.ordering import one_per_key
+
+    rows = [(1, 10, "a"), (1, 30, "c"), (1, 20, "b"), (2, 5, "x")] + [(3, 1, "hot")] * 500
+    df = spark.createDataFrame(rows, "k long, t long, v string").repartition(7)
+    got = sorted(tuple(r) for r in one_per_key(df, ["k"], newest="t").collect())
+    assert got == [(1, 30, "c"), (2, 5, "x"), (3, 1, "hot")]
