@@ -4,7 +4,8 @@
 2. Sets of similarity t share one of their first (1 - t) n + 1 shingles in any common order. Rare shingles come first,
    so a passage that many documents hold rarely decides. Classes that share such a shingle form a block.
 3. Shingles are hashed into groups, and a class's counts per group are a point. The sum of the smaller counts bounds
-   the overlap of two sets. An R-tree over the points of a block finds the pairs that this bound allows.
+   the overlap of two sets. An R-tree over the points of a block finds the pairs that this bound allows. Points have
+   a coordinate per GROUP_SIZE shingles, as few large groups would bound nothing; the tree sees them folded to LEAST.
 4. Pairs are verified on the full sets. First every class is compared with the leader of its neighbourhood; then only
    pairs whose components still differ. A large group of copies thus costs links in proportion to its size, and no link
    between components is missed.
@@ -12,6 +13,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +27,8 @@ from switchboard.llm.stored import stored
 from switchboard.llm.words import mixed, ngram_hashes, split_words
 
 SHINGLE = 5
-GROUPS = 64
+GROUP_SIZE = 8
+LEAST = 16
 LEAF = 64
 COMMON = 8
 MOST_COMMON = 1 << 19
@@ -76,11 +79,13 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def sign(ids, column):
         sets, borders = shingle_sets(Texts(column))
+        groups = LEAST << np.maximum(0, np.ceil(np.log2(np.maximum(np.diff(borders), 1) / GROUP_SIZE / LEAST))).astype(np.int64)
+        edges = np.r_[0, np.cumsum(groups)]
         rows = np.repeat(np.arange(len(ids)), np.diff(borders))
-        group = (sets >> np.uint64(20)).astype(np.int64) % GROUPS
-        counts = np.bincount(rows * GROUPS + group, minlength=len(ids) * GROUPS).astype("<i4").reshape(-1, GROUPS)
+        group = (sets >> np.uint64(20)).astype(np.int64) & (groups[rows] - 1)
+        counts = np.minimum(np.bincount(edges[rows] + group, minlength=edges[-1]), 255).astype(np.uint8)
         return [ids, set_classes(sets, borders), np.diff(borders),
-                pa.array([row.tobytes() for row in counts], pa.binary())]
+                pa.array([counts[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())]
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     return map_texts(docs, id_col, text_col, lambda: sign, f"id {kind}, class long, size long, counts binary")
@@ -194,25 +199,64 @@ def shared_blocks(docs: DataFrame, text_col: str, percent: int, common: list[tup
     return packed.repartition(ranges, "part").mapInArrow(meet, "block long, class long").distinct()
 
 
+class Points:
+    """Count vectors of several classes; their lengths are powers of two, so that a longer one folds to a shorter one."""
+
+    def __init__(self, vectors: list[bytes], sizes: np.ndarray, percent: int):
+        self.data, self.sizes, self.percent = np.frombuffer(b"".join(vectors), np.uint8), sizes, percent
+        self.length = np.fromiter(map(len, vectors), dtype=np.int64, count=len(vectors))
+        self.start = np.cumsum(self.length) - self.length
+
+    def folded(self, rows: np.ndarray, length: int, to: int) -> np.ndarray:
+        """Vectors of one length, folded to another."""
+        return self.data[self.start[rows][:, None] + np.arange(length)].reshape(-1, length // to, to).sum(axis=1, dtype=np.int32)
+
+    def coarse(self, rows: np.ndarray) -> np.ndarray:
+        """All vectors folded to the least length."""
+        result = np.empty((len(rows), LEAST), np.int32)
+        for length in np.unique(self.length[rows]):
+            same = self.length[rows] == length
+            result[same] = self.folded(rows[same], length, LEAST)
+        return result
+
+    def reachable(self, overlap: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether an overlap of this size makes two sets of these sizes similar enough."""
+        return overlap * (100 + self.percent) >= self.percent * (a + b)
+
+    def may_link(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the sums of coordinate minima allow the pairs (a, b)."""
+        result = np.zeros(len(a), dtype=bool)
+        kinds = self.length[a] << 32 | self.length[b]
+        for kind in np.unique(kinds):
+            rows, x, y = np.flatnonzero(kinds == kind), int(kind >> 32), int(kind & 0xFFFFFFFF)
+            for part in np.split(rows, range(4096, len(rows), 4096)):
+                to = min(x, y)
+                overlap = np.minimum(self.folded(a[part], x, to), self.folded(b[part], y, to)).sum(axis=1)
+                result[part] = self.reachable(overlap, self.sizes[a[part]], self.sizes[b[part]])
+        return result
+
+
 class CountTree:
-    """R-tree over count vectors: leaves of similar points, each with the largest count per coordinate."""
-
-    def __init__(self, counts: np.ndarray, sizes: np.ndarray, percent: int):
-        self.order = np.lexsort((*counts.T[:2], sizes // 8))
-        self.counts, self.sizes, self.percent = counts[self.order], sizes[self.order], percent
-        starts = np.arange(0, len(sizes), LEAF)
-        self.upper = np.maximum.reduceat(self.counts, starts, axis=0)
-        self.least, self.most = np.minimum.reduceat(self.sizes, starts), np.maximum.reduceat(self.sizes, starts)
-
-    def search(self, counts: np.ndarray, size: int) -> np.ndarray:
-        """Points whose sets may reach the similarity with a set of these counts."""
-        bound = np.minimum(self.upper, counts).sum(axis=1)
-        leaves = np.flatnonzero((bound * (100 + self.percent) >= self.percent * (size + self.least))
-                                & (100 * self.most >= self.percent * size) & (100 * size >= self.percent * self.least))
+    """R-tree over some of the points: leaves of similar ones, each with its largest count per coordinate."""
+
+    def __init__(self, points: Points, rows: np.ndarray):
+        counts = points.coarse(rows)
+        order = np.lexsort((counts[:, 1], counts[:, 0], points.sizes[rows] // 8))
+        self.points, self.rows, self.counts = points, rows[order], counts[order]
+        starts = np.arange(0, len(rows), LEAF)
+        sizes = points.sizes[self.rows]
+        self.upper, self.least = np.maximum.reduceat(self.counts, starts, axis=0), np.minimum.reduceat(sizes, starts)
+
+    def search(self, row: int, wanted: np.ndarray) -> np.ndarray:
+        """Wanted points (a mask over all) whose sets may be similar to that of a point."""
+        counts, size = self.points.coarse(np.array([row])), self.points.sizes[row]
+        leaves = np.flatnonzero(self.points.reachable(np.minimum(self.upper, counts).sum(axis=1), size, self.least))
         at = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
-        at = at[at < len(self.sizes)]
+        at = at[at < len(self.rows)]
+        at = at[wanted[self.rows[at]]]
         bound = np.minimum(self.counts[at], counts).sum(axis=1)
-        return self.order[at[bound * (100 + self.percent) >= self.percent * (size + self.sizes[at])]]
+        found = self.rows[at[self.points.reachable(bound, size, self.points.sizes[self.rows[at]])]]
+        return found[self.points.may_link(np.full(len(found), row), found)]
 
 
 def candidate_pairs(blocks: DataFrame, percent: int, leaders_only: bool) -> DataFrame:
@@ -222,46 +266,46 @@ def candidate_pairs(blocks: DataFrame, percent: int, leaders_only: bool) -> Data
     is left. Otherwise: all pairs with different labels.
     """
 
-    def pairs_of(klass, sizes, counts, labels):
-        tree = CountTree(counts, sizes, percent)
-        free = np.ones(len(klass), dtype=bool)
-        for i in np.argsort(klass):
-            if leaders_only and not free[i]:
-                continue
-            found = tree.search(counts[i], sizes[i])
-            found = found[free[found]] if leaders_only else found[labels[found] > labels[i]]
-            free[found] = free[i] = False
-            found = found[found != i]
-            if len(found):
-                yield np.minimum(klass[i], klass[found]), np.maximum(klass[i], klass[found])
+    def larger_block(points: Points, rows: np.ndarray, klass: np.ndarray, labels: np.ndarray) -> Iterator[tuple]:
+        tree, free = CountTree(points, rows), np.zeros(len(klass), dtype=bool)
+        free[rows] = True
+        for row in rows[np.argsort(klass[rows])]:
+            if free[row]:
+                free[row] = False
+                found = tree.search(row, free if leaders_only else free & (labels != labels[row]))
+                free[found] = not leaders_only
+                yield np.full(len(found), row), found
+
+    def pairs_of(table: pa.Table) -> np.ndarray:
+        block, klass, sizes, labels = (table[c].to_numpy() for c in ("block", "class", "size", "label"))
+        points = Points(table["counts"].to_pylist(), sizes, percent)
+        edges = np.r_[np.flatnonzero(np.r_[True, block[1:] != block[:-1]]), len(block)]
+        two = np.diff(edges) == 2
+        a, b = edges[:-1][two], edges[:-1][two] + 1
+        fine = points.may_link(a, b) & (leaders_only | (labels[a] != labels[b]))
+        found = [(a[fine], b[fine])]
+        for start, end in zip(edges[:-1][~two], edges[1:][~two]):
+            found += larger_block(points, np.arange(start, end), klass, labels)
+        a, b = (klass[np.concatenate(side)] for side in zip(*found))
+        return np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest, seen = None, set()
-        for batch in (*batches, None):
-            table = pa.Table.from_batches([b for b in (rest, batch) if b is not None]).combine_chunks() if rest or batch else None
-            if table is None or not table.num_rows:
-                continue
-            block = table["block"].to_numpy()
-            stop = len(block) if batch is None else int(np.searchsorted(block, block[-1]))
-            rest = table.slice(stop).combine_chunks().to_batches()[0] if stop < len(block) else None
-            if not stop:
+        held: list[pa.RecordBatch] = []
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None and not batch.num_rows:
                 continue
-            klass, sizes, labels = (table[c].to_numpy()[:stop] for c in ("class", "size", "label"))
-            counts = np.frombuffer(b"".join(table["counts"].slice(0, stop).to_pylist()), "<i4").reshape(-1, GROUPS)
-            edges = np.r_[np.flatnonzero(np.r_[True, block[1:stop] != block[:stop - 1]]), stop]
-            lefts, rights = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            two = np.diff(edges) == 2
-            a, b = edges[:-1][two], edges[:-1][two] + 1
-            bound = np.minimum(counts[a], counts[b]).sum(axis=1)
-            fine = (bound * (100 + percent) >= percent * (sizes[a] + sizes[b])) & (leaders_only | (labels[a] != labels[b]))
-            lefts.append(np.minimum(klass[a], klass[b])[fine])
-            rights.append(np.maximum(klass[a], klass[b])[fine])
-            for s, e in zip(edges[:-1][~two], edges[1:][~two]):
-                for left, right in pairs_of(klass[s:e], sizes[s:e], counts[s:e], labels[s:e]):
-                    lefts.append(left)
-                    rights.append(right)
-            both = np.unique(np.stack([np.concatenate(lefts), np.concatenate(rights)], axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
+            # The last block of a batch may go on in the next one.
+            stop = 0 if batch is None else int(np.searchsorted(batch.column(0).to_numpy(), batch.column(0)[-1].as_py()))
+            if batch is not None and not stop and held:
+                stop = 0 if held[-1].column(0)[-1] == batch.column(0)[0] else -1
+            if batch is None or stop:
+                ready = held + ([batch.slice(0, stop)] if stop > 0 else [])
+                held = []
+                if ready:
+                    pairs = pairs_of(pa.Table.from_batches(ready))
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+            if batch is not None:
+                held.append(batch.slice(max(stop, 0)))
 
     columns = ("block", "class", "size", "counts", "label")
     return blocks.select(*columns).repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long").distinct()
