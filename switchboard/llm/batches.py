@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 2_000_000
 
 
 class Texts:
@@ -54,8 +54,8 @@ def text_udf(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = make()
         for column in columns:
-            parts = [function(column.slice(*part)) for part in slices(column)]
-            yield pa.concat_arrays(parts) if parts else function(column)
+            for part in slices(column):
+                yield function(column.slice(*part))
 
     return F.arrow_udf(run, returns)
 

@@ -29,7 +29,7 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 
 NO_PAIR = np.int32(2**31 - 1)
 LONGEST_ROW = 128
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 600_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -22,7 +22,7 @@ from switchboard.llm.words import mixed, span_hashes
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHED_PARTS = 1_000_000
+CACHED_PARTS = 600_000
 
 
 class Vocabulary(NamedTuple):
