@@ -27,7 +27,7 @@ from switchboard.llm.stored import stored
 from switchboard.llm.words import mixed, ngram_hashes, split_words
 
 SHINGLE = 5
-GROUP_SIZE = 8
+GROUP_SIZE = 2
 LEAST = 16
 LEAF = 64
 COMMON = 8
