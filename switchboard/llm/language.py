@@ -128,7 +128,8 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        docs_per_language: int = 1000, windows_per_doc: int = 8) -> LanguageModel | None:
     """Train on at most docs_per_language texts of every language, windows spread over each whole text.
 
-    Rows without a language or text are left out; the texts are chosen by a hash of their id. None if none is left.
+    Rows without a language or text are left out; the texts are chosen by a hash of their id, and an id
+    with several languages counts under one of them. None if none is left.
     """
     rank = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     named = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())

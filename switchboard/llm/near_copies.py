@@ -6,7 +6,7 @@
 3. Shingles are hashed into groups, and a class's counts per group are a point. The sum of the smaller counts bounds
    the overlap of two sets. An R-tree over the points of a block finds the pairs that this bound allows. Points have
    a coordinate per GROUP_SIZE shingles, as few large groups would bound nothing; the tree sees them folded to LEAST.
-4. Pairs are verified on the full sets. First every class is compared with the leader of its neighbourhood; then only
+4. Pairs are verified on the full sets. First every class is compared with a few leaders of its neighbourhood; then only
    pairs whose components still differ. A large group of copies thus costs links in proportion to its size, and no link
    between components is missed.
 """
@@ -29,6 +29,7 @@ from switchboard.llm.words import mixed, ngram_hashes, split_words
 SHINGLE = 5
 GROUP_SIZE = 2
 LEAST = 16
+LEADERS = 8
 LEAF = 64
 COMMON = 8
 MOST_COMMON = 1 << 19
@@ -262,18 +263,18 @@ class CountTree:
 def candidate_pairs(blocks: DataFrame, percent: int, leaders_only: bool) -> DataFrame:
     """Pairs (a, b) of classes within a block that the bound allows, from rows (block, class, size, counts, label).
 
-    leaders_only: the smallest class not yet taken becomes leader and is paired with what its search finds, until none
-    is left. Otherwise: all pairs with different labels.
+    leaders_only: the smallest class becomes leader and is paired with what its search finds; a class that LEADERS
+    leaders have found takes no further part. Otherwise: all pairs with different labels.
     """
 
     def larger_block(points: Points, rows: np.ndarray, klass: np.ndarray, labels: np.ndarray) -> Iterator[tuple]:
-        tree, free = CountTree(points, rows), np.zeros(len(klass), dtype=bool)
-        free[rows] = True
+        tree, open_ = CountTree(points, rows), np.zeros(len(klass), dtype=np.int64)
+        open_[rows] = LEADERS
         for row in rows[np.argsort(klass[rows])]:
-            if free[row]:
-                free[row] = False
-                found = tree.search(row, free if leaders_only else free & (labels != labels[row]))
-                free[found] = not leaders_only
+            if open_[row]:
+                open_[row] = 0
+                found = tree.search(row, open_ > 0 if leaders_only else (open_ > 0) & (labels != labels[row]))
+                open_[found] -= leaders_only
                 yield np.full(len(found), row), found
 
     def pairs_of(table: pa.Table) -> np.ndarray:
