@@ -1,37 +1,26 @@
 """Streaming jobs over call records as they land from the call distributor.
 
-* ``upsert_call_stream`` merges each micro-batch into the stored call table:
-  every batch's latest version per call is appended exactly once, and the
-  current table is the latest version per call over all committed batches
-  (merge on read), so a re-delivered or older record changes nothing.
-* ``hourly_volume_stream`` keeps, per call, the hour and upload time of its
-  latest version in streaming state (no watermark: however late a record
-  lands, it is counted) and emits +1/-1 corrections per hour when a call first
-  appears or a newer version moves it; hourly counts are the sums of those
-  corrections.
-
-Both keep their progress in a checkpoint folder, so a restart resumes after the
-last committed batch.
+Every micro-batch is appended as plain Parquet, one version per call, and tables are merged when read: the latest
+delivered version of a call counts. A batch that runs again after a failure, or a file delivered twice, therefore
+changes nothing, whatever checkpoint the stream uses. Hourly counts are aggregated from the same stored versions, so a
+late correction moves a call from one hour to another by itself.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from switchboard.functions.columns import hour_start
-from switchboard.plans.volume import latest_records
+from switchboard.operators.ordering import one_per_key
+from switchboard.plans.volume import latest_records, latest_values
+from switchboard.session import path_exists
 from switchboard.sources.tables import CALLS_SCHEMA
-from switchboard.streaming.sinks import (
-    append_batch,
-    committed_batches,
-    latest_snapshot,
-    read_committed,
-    snapshot_folder,
-)
+
+HOUR_COLUMNS = ("call_id", "call_start", "upload_date")
 
 
 def call_record_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -44,112 +33,47 @@ def call_record_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
     )
 
 
-def upsert_call_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                       files_per_batch: int = 1, available_now: bool = True, max_batches: int | None = None):
-    """Start the upsert stream; returns the running (or finished) StreamingQuery."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        append_batch(latest_records(batch), batch_id, table_dir)
+def _append_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, columns: Sequence[str],
+                   files_per_batch: int, available_now: bool):
+    def append(batch: DataFrame, batch_id: int) -> None:
+        one_per_key(batch, ["call_id"], newest="upload_date").select(*columns).write.mode("append").parquet(table_dir)
 
-    writer = (
-        call_record_stream(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    records = call_record_stream(spark, landing_dir, files_per_batch).select(*columns)
+    writer = records.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
     return writer.start()
 
 
+def _stored_versions(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table_dir)
+
+
+def upsert_call_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                       files_per_batch: int = 1, available_now: bool = True):
+    """Start the upsert stream; returns the running (or finished) StreamingQuery."""
+    return _append_stream(spark, landing_dir, table_dir, checkpoint_dir, CALLS_SCHEMA.names, files_per_batch, available_now)
+
+
 def current_call_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored call table: one row per call, the latest delivered version.
-
-    Reads the newest compacted snapshot plus the batches committed after it.
-    """
-    snap = latest_snapshot(spark, table_dir)
-    if snap is None:
-        return latest_records(read_committed(spark, table_dir, CALLS_SCHEMA))
-    upto, folder = snap
-    merged = spark.read.schema(CALLS_SCHEMA).parquet(folder).unionByName(
-        read_committed(spark, table_dir, CALLS_SCHEMA, after=upto)
-    )
-    return latest_records(merged)
-
-
-def compact_call_table(spark: SparkSession, table_dir: str) -> str | None:
-    """Write the current call table as a snapshot covering every committed batch.
-
-    Later reads start from the snapshot, so their cost no longer grows with the
-    number of batches. Earlier snapshots and batches are left in place.
-    """
-    batches = committed_batches(spark, table_dir)
-    if not batches:
-        return None
-    upto = max(batches)
-    snap = latest_snapshot(spark, table_dir)
-    if snap is not None and snap[0] >= upto:
-        return snap[1]
-    current = current_call_table(spark, table_dir)
-    folder = snapshot_folder(table_dir, upto)
-    current.write.mode("errorifexists").parquet(folder)
-    return folder
-
-
-STATE_SCHEMA = StructType([StructField("upload_micros", LongType()), StructField("hour_micros", LongType())])
-DELTA_SCHEMA = StructType([StructField("hour_micros", LongType()), StructField("delta", IntegerType())])
-
-
-def _hour_corrections(key, batches, state):
-    """Per call: +1 for the hour of its first version, -1/+1 when a newer version moves it."""
-    best_upload, best_hour = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["upload_micros"].idxmax()]
-        if best_upload is None or row["upload_micros"] > best_upload:
-            best_upload, best_hour = int(row["upload_micros"]), int(row["hour_micros"])
-    if best_upload is None:
-        return
-    if state.exists:
-        old_upload, old_hour = state.get
-        if best_upload <= old_upload:
-            return
-        state.update((best_upload, best_hour))
-        if old_hour != best_hour:
-            yield pd.DataFrame({"hour_micros": [old_hour, best_hour], "delta": [-1, 1]})
-        return
-    state.update((best_upload, best_hour))
-    yield pd.DataFrame({"hour_micros": [best_hour], "delta": [1]})
+    """The stored call table: one row per call, the latest delivered version."""
+    return latest_records(_stored_versions(spark, table_dir, CALLS_SCHEMA))
 
 
-def hourly_volume_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                         files_per_batch: int = 1, available_now: bool = True):
-    """Start the hourly-count stream; returns the StreamingQuery."""
-    records = call_record_stream(spark, landing_dir, files_per_batch).select(
-        "call_id",
-        F.unix_micros("upload_date").alias("upload_micros"),
-        F.unix_micros(hour_start("call_start")).alias("hour_micros"),
-    )
-    deltas = records.groupBy("call_id").applyInPandasWithState(
-        _hour_corrections, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def compact_call_table(spark: SparkSession, table_dir: str, compacted_dir: str) -> None:
+    """Write the current call table to a new folder, which a stream may go on appending to."""
+    current_call_table(spark, table_dir).write.parquet(compacted_dir)
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("hour_micros").agg(F.sum("delta").cast("int").alias("delta"))
-        append_batch(summed, batch_id, table_dir)
 
-    writer = (
-        deltas.writeStream.outputMode("append").foreachBatch(commit)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
-    return writer.start()
+def hourly_volume_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                         files_per_batch: int = 1, available_now: bool = True):
+    """Start the stream that stores what hourly counts need; returns the StreamingQuery."""
+    return _append_stream(spark, landing_dir, table_dir, checkpoint_dir, HOUR_COLUMNS, files_per_batch, available_now)
 
 
 def hourly_volume_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Calls per hour from the committed corrections; hours without calls have no row."""
-    deltas = read_committed(spark, table_dir, DELTA_SCHEMA)
-    return (
-        deltas.groupBy("hour_micros").agg(F.sum("delta").alias("calls"))
-        .where(F.col("calls") > 0)
-        .select(F.timestamp_micros("hour_micros").alias("hour_start"), F.col("calls").cast("bigint").alias("calls"))
-    )
+    """Calls per hour by each call's latest version; hours without calls have no row."""
+    schema = StructType([CALLS_SCHEMA[name] for name in HOUR_COLUMNS])
+    latest = latest_values(_stored_versions(spark, table_dir, schema), ["call_start"])
+    return latest.groupBy(hour_start("call_start").alias("hour_start")).agg(F.count("*").alias("calls"))
