@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import time
 
@@ -35,16 +34,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 def artifact_dir(spark: SparkSession, kind: str, data_root: str) -> str:
     """Folder for an artifact (model, table) fitted on the tables under ``data_root``."""
-    key = hashlib.sha1(os.path.abspath(data_root).encode()).hexdigest()[:12]
+    jpath, fs = file_system(spark, data_root)
+    key = hashlib.sha1(fs.makeQualified(jpath).toString().encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/switchboard/{kind}/{key}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder (survives executor loss)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system Spark uses for it."""
     jvm = spark.sparkContext._jvm
