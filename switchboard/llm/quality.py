@@ -37,10 +37,9 @@ def text_statistics(texts: Texts) -> np.ndarray:
     words = split_words(texts)
     count, size = per_text(words, texts), np.diff(texts.offsets)
     some, length = np.maximum(count, 1), np.maximum(size, 1)
-    keys = np.sort(mixed(words.hash + mixed(words.text.astype(np.uint64) + np.uint64(1))))
     keyed = mixed(words.hash + mixed(words.text.astype(np.uint64) + np.uint64(1)))
     order = np.argsort(keyed)
-    again = np.zeros(len(keys), dtype=bool)
+    again = np.zeros(len(keyed), dtype=bool)
     again[order[1:]] = keyed[order][1:] == keyed[order][:-1]
     at, grams = ngram_hashes(words, 4)
     grams = mixed(grams + mixed(words.text[at].astype(np.uint64) + np.uint64(1)))
