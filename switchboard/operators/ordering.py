@@ -2,12 +2,11 @@
 shuffles and exact resampling.
 
 A window with an ORDER BY and no PARTITION BY runs in a single task, which does
-not survive a large table. Positions are therefore computed in two passes over
-literal key ranges: rows are bucketed by approximate quantiles of the leading
-order key (computed once and inlined as literals, so every pass sees the same
-buckets), numbered with ``row_number`` inside each bucket, and shifted by the
-running row count of the buckets before theirs. Only the bucket counts -- one
-row per group and bucket -- are aggregated to a small table.
+not survive a large table. Positions therefore come from a range-partitioned
+sort: Spark deals the rows into ranges of all order columns together, so rows
+that tie in the first one still spread over tasks. The sorted rows are written
+once with their place in their partition, and shifted by the row counts of the
+partitions before theirs. Only those counts, one per partition, reach the driver.
 
 Seeded draws hash the seed with the row's own values (``seeded_unit``), so they
 do not depend on partitioning, row order or cluster size.
@@ -16,78 +15,40 @@ do not depend on partitioning, row order or cluster size.
 from __future__ import annotations
 
 import math
-from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchboard.functions.columns import seeded_unit
+from switchboard.session import stored
 
-MAX_BUCKETS = 1024
+PLACE_BITS = 33  # monotonically_increasing_id keeps the place within a partition in its lower 33 bits
 
 
-def _bucket_count(df: DataFrame) -> int:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, min(MAX_BUCKETS, parts))
+def numbered(df: DataFrame, order: list[Column | str], name: str = "position") -> tuple[DataFrame, int]:
+    """``df`` with ``name`` = 1, 2, ... in ``order``, and its row count.
 
-
-def _as_column(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def numbered(df: DataFrame, order: list[Column | str], name: str = "position",
-             bucket_key: Column | None = None) -> tuple[DataFrame, int]:
-    """``with_positions`` without groups, also returning the row count (from the bucket sizes)."""
-    holder: dict = {}
-    out = with_positions(df, order, name=name, bucket_key=bucket_key, _total=holder)
-    return out, holder["n"]
+    ``order`` must make rows unique, so that the numbering is exact and repeatable.
+    """
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = stored(ordered.withColumn("__place", F.monotonically_increasing_id()))
+    part = F.shiftright("__place", PLACE_BITS).cast("int")
+    sizes = dict(placed.groupBy(part.alias("part")).count().collect())
+    starts = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)), initial=0))
+    start = F.element_at(F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>"), part + 1)
+    place = F.col("__place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return placed.withColumn(name, start + place + 1).drop("__place"), starts[-1]
 
 
 def with_positions(df: DataFrame, order: list[Column | str], group: list[str] | None = None,
-                   name: str = "position", bucket_key: Column | None = None,
-                   buckets: int | None = None, _total: dict | None = None) -> DataFrame:
-    """Add ``name`` = 1, 2, ... in ``order`` within each ``group``.
-
-    ``order`` must make rows unique within a group, so the numbering is exact and
-    repeatable. ``bucket_key`` is a numeric expression that never decreases along
-    ``order`` (the leading order column when numeric); ranges of it split the
-    work into balanced tasks.
-    """
-    group = group or []
-    order_cols = [_as_column(c) for c in order]
-    key = bucket_key if bucket_key is not None else order_cols[0]
-    b = buckets or _bucket_count(df)
-    tmp = "__bucket_key"
-    keyed = df.withColumn(tmp, key.cast("double"))
-    probs = [i / b for i in range(1, b)]
-    bounds = sorted({q for q in keyed.approxQuantile(tmp, probs, 1.0 / (4 * b)) if q is not None})
-    if bounds:
-        bucket = reduce(lambda a, x: a + x, [F.when(F.col(tmp) >= F.lit(q), 1).otherwise(0) for q in bounds])
-    else:
-        bucket = F.lit(0)
-    bucketed = keyed.withColumn("__bucket", bucket.cast("int")).drop(tmp)
-    parts = [*group, "__bucket"]
-    inner = Window.partitionBy(*parts).orderBy(*order_cols)
-    numbered = bucketed.withColumn("__rn", F.row_number().over(inner))
-    counts = bucketed.groupBy(*parts).agg(F.count(F.lit(1)).alias("__n"))
+                   name: str = "position") -> DataFrame:
+    """Add ``name`` = 1, 2, ... in ``order`` within each ``group``; ``order`` must make rows unique in a group."""
     if not group:
-        # One row per bucket: the running offsets are computed on the driver and inlined.
-        sizes = {r["__bucket"]: r["__n"] for r in counts.collect()}
-        offsets, running = [], 0
-        for i in range(len(bounds) + 1):
-            offsets.append(running)
-            running += sizes.get(i, 0)
-        if _total is not None:
-            _total["n"] = running
-        offset = F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<bigint>"), F.col("__bucket") + 1)
-        return numbered.withColumn(name, (offset + F.col("__rn")).cast("bigint")).drop("__bucket", "__rn")
-    running_w = Window.partitionBy(*group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets_df = counts.select(*parts, F.coalesce(F.sum("__n").over(running_w), F.lit(0)).alias("__offset"))
-    return (
-        numbered.join(offsets_df, parts)
-        .withColumn(name, (F.col("__offset") + F.col("__rn")).cast("bigint"))
-        .drop("__bucket", "__rn", "__offset")
-    )
+        return numbered(df, order, name)[0]
+    overall, _ = numbered(df, [*group, *order], name)
+    firsts = overall.groupBy(*group).agg(F.min(name).alias("__first"))
+    return overall.join(firsts, group).withColumn(name, F.col(name) - F.col("__first") + 1).drop("__first")
 
 
 def one_per_key(df: DataFrame, key: list[str], newest: str | None = None) -> DataFrame:
@@ -118,13 +79,12 @@ def group_counts(df: DataFrame, group: list[str] | None = None, name: str = "__t
 
 
 def ordered_split(df: DataFrame, order: list[Column | str], fraction: float,
-                  bucket_key: Column | None = None, labels: tuple[str, str] = ("train", "test"),
-                  name: str = "split") -> DataFrame:
+                  labels: tuple[str, str] = ("train", "test"), name: str = "split") -> DataFrame:
     """First floor(fraction * n) rows in ``order`` get ``labels[0]``, the rest ``labels[1]``.
 
     Adds ``position`` (1-based) as well as ``name``.
     """
-    positioned, n = numbered(df, order, bucket_key=bucket_key)
+    positioned, n = numbered(df, order)
     cut = math.floor(fraction * n)
     return positioned.withColumn(
         name, F.when(F.col("position") <= F.lit(cut), labels[0]).otherwise(labels[1])
@@ -145,7 +105,7 @@ def seeded_split(df: DataFrame, fraction: float, seed: int, columns: list[str] |
 def seeded_order(df: DataFrame, key: str, seed: int, name: str = "position") -> DataFrame:
     """Positions 1..n in a pseudo-random order that depends only on ``seed`` and ``key``."""
     u = seeded_unit(seed, key)
-    return with_positions(df.withColumn("__u", u), ["__u", key], bucket_key=F.col("__u")).drop("__u")
+    return with_positions(df.withColumn("__u", u), ["__u", key]).drop("__u")
 
 
 def exact_resample(df: DataFrame, key: str, n: int | None, seed: int) -> DataFrame:

@@ -192,7 +192,7 @@ def ordered_by_time(df: DataFrame, fraction: float = 0.8) -> DataFrame:
     """Add ``position`` by (survey_ts, response_id) and ``split``: first floor(f*n) train."""
     import math
 
-    positioned, n = numbered(df, ["survey_ts", "response_id"], bucket_key=F.unix_micros("survey_ts"))
+    positioned, n = numbered(df, ["survey_ts", "response_id"])
     cut = math.floor(fraction * n)
     return positioned.withColumn("split", F.when(F.col("position") <= cut, "train").otherwise("test"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from switchboard.operators.ordering import (
     exact_resample,
+    numbered,
     ordered_split,
     rebalance_to_middle,
     seeded_order,
@@ -67,3 +68,14 @@ def test_one_per_key_keeps_newest(spark):
     df = spark.createDataFrame(rows, "k long, t long, v string").repartition(7)
     got = sorted(tuple(r) for r in one_per_key(df, ["k"], newest="t").collect())
     assert got == [(1, 30, "c"), (2, 5, "x"), (3, 1, "hot")]
+
+
+def test_positions_spread_rows_that_tie_in_the_first_column(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(4000).select(F.lit(0.5).alias("risk"), (F.col("id") * 7919 % 4000).alias("id"))
+        out, n = numbered(rows, [F.col("risk").desc(), "id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert n == 4000 and out.where("position != id + 1").isEmpty()
+    assert len(out.inputFiles()) > 4
