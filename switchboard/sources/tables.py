@@ -10,7 +10,7 @@ typed by the callers' parsing functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -131,43 +131,55 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 
 
 # Text that spreadsheet exports write for a missing value.
-DEFAULT_NULL_TOKENS = ("", "NA", "N/A", "#N/A", "NULL", "NaN", "nan", "null")
+DEFAULT_NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan")
+
+# Headers of the exports that are not the column's name in another spelling.
+HEADER_NAMES = {
+    "contract/permanent": "contract_type",
+    "current_loan_status_or_balance": "loan_balance",
+}
+
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def column_of_header(header: str) -> str:
+    """The column that a header such as ``EMP No`` stands for: any case, with ``_`` or a space between words."""
+    name = "_".join(header.strip().lower().split())
+    return HEADER_NAMES.get(name, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
                null_tokens: tuple[str, ...] | None = None) -> DataFrame:
     """Read one export with its declared schema.
 
-    ``fmt`` is ``parquet`` (the default) or ``csv``. A CSV export is read with a
-    header, every column as text in ISO-8859-1 (the survey tool writes Latin-1),
-    and then cast to the declared types with ``try_cast``, so that unreadable
-    text becomes NULL instead of failing the job. ``null_tokens`` (for example
-    ``DEFAULT_NULL_TOKENS``) are read as NULL in every text column.
+    ``fmt`` is ``parquet`` (the default) or ``csv``. A CSV export is read as
+    ISO-8859-1 text (the survey tool writes Latin-1), its columns are found by
+    header in any order, and a missing header is an error. Quoted fields may hold
+    line breaks, so one task reads one file: deliver large exports as several files.
+    Unreadable numbers and times become NULL instead of failing the job.
+    ``null_tokens`` (for example ``DEFAULT_NULL_TOKENS``) are read as NULL in every column.
     """
     schema = SCHEMAS[name]
     path = table_path(root, name, fmt)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
-    if fmt == "csv":
-        text = schema_of(", ".join(f"{f.name} STRING" for f in schema.fields))
-        raw = (
-            spark.read.schema(text)
-            .option("header", True)
-            .option("encoding", "ISO-8859-1")
-            .csv(path)
-        )
+    if fmt != "csv":
+        raise ValueError(f"unsupported format {fmt!r}")
+    raw = spark.read.options(header=True, encoding="ISO-8859-1", multiLine=True, escape='"').csv(path)
+    raw = raw.toDF(*[column_of_header(header) for header in raw.columns])
+    missing = sorted(set(schema.names) - set(raw.columns))
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+
+    def typed(field: StructField) -> Column:
+        text = F.col(f"`{field.name}`")
         if null_tokens:
-            raw = raw.select(*[
-                F.when(~F.col(f.name).isin(list(null_tokens)), F.col(f.name)).alias(f.name) for f in schema.fields
-            ])
-        return raw.select(
-            *[
-                F.col(f.name) if f.dataType.simpleString() == "string"
-                else F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name)
-                for f in schema.fields
-            ]
-        )
-    raise ValueError(f"unsupported format {fmt!r}")
+            text = F.when(~text.isin(*null_tokens), text)
+        if isinstance(field.dataType, (DoubleType, IntegerType, LongType)):
+            text = F.when(text.rlike(NUMBER_PATTERN), text)
+        return text.try_cast(field.dataType).alias(field.name)
+
+    return raw.select(*map(typed, schema.fields))
 
 
 def read_staff_export(spark: SparkSession, root: str, which: str, fmt: str = "parquet") -> DataFrame:

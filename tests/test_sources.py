@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from switchboard.operators.ordering import first_rows
@@ -40,6 +41,23 @@ def test_csv_null_tokens_and_latin1(spark):
     assert (None, "Billing", None, "ta") in rows
 
 
+def test_csv_columns_are_found_by_header(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up skills in another column order, with a quoted line break and text that only looks like a number.
+    with open(os.path.join(folder, "skills.csv"), "w", encoding="latin-1") as f:
+        f.write('Skill Name,LANGUAGE,skill_id,Site\n"Bill ""A""\nand B",en,7,n/a\nSales,si,1d,south\n')
+    rows = read_table(spark, folder, "skills", fmt="csv", null_tokens=DEFAULT_NULL_TOKENS).collect()
+    assert sorted(map(tuple, rows), key=str) == [(7, 'Bill "A"\nand B', None, "en"), (None, "Sales", "south", "si")]
+
+
+def test_csv_without_a_needed_header_fails(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "skills.csv"), "w") as f:
+        f.write("skill_id,site,language\n1,north,en\n")
+    with pytest.raises(ValueError, match="skill_name"):
+        read_table(spark, folder, "skills", fmt="csv")
+
+
 def test_first_rows(spark):
     df = spark.range(100).select((F.col("id") * 7 % 100).alias("k"))
     assert [r.k for r in first_rows(df, ["k"], 3).collect()] == [0, 1, 2]
