@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,6 @@ from switchboard.operators.gower import GowerModel, distances_to
 
 TIE_TOLERANCE = 1e-9
 MIN_BUCKETS = 8
-MAX_BUCKETS = 4096
 ROWS_PER_BUCKET = 1_000_000
 
 
@@ -65,22 +65,27 @@ def assign(df: DataFrame, key: str, model: GowerModel, medoids: list[dict]) -> D
 def value_bounds(df: DataFrame, model: GowerModel, buckets: int | None = None) -> dict[str, list[float]]:
     """Approximate quantiles of each numeric feature, used as literal bucket edges.
 
-    By default there is one value range per million rows (at least 8, at most
-    4096), so each window task sees a bounded slice of a cluster's values.
+    By default there is one value range per million rows (at least 8), so each
+    window task sees a bounded slice of a cluster's values.
     """
     if not model.numeric:
         return {}
     if buckets is None:
-        buckets = max(MIN_BUCKETS, min(MAX_BUCKETS, math.ceil(df.count() / ROWS_PER_BUCKET)))
+        buckets = max(MIN_BUCKETS, math.ceil(df.count() / ROWS_PER_BUCKET))
     probs = [i / buckets for i in range(1, buckets)]
     qs = df.approxQuantile([c for c in model.numeric], probs, 1.0 / (4 * buckets))
-    return {c: sorted({q for q in qs[i] if q is not None}) for i, c in enumerate(model.numeric)}
+    return {c: sorted({q + 0.0 for q in qs[i] if math.isfinite(q)}) for i, c in enumerate(model.numeric)}
 
 
-def _bucket(col: F.Column, bounds: list[float]) -> F.Column:
-    if not bounds:
-        return F.lit(0)
-    return reduce(lambda a, b: a + b, [F.when(col >= F.lit(q), 1).otherwise(0) for q in bounds])
+def _with_ranges(counted: DataFrame, bounds: dict[str, list[float]]) -> DataFrame:
+    """Add ``b``, the number of the value range that ``v`` lies in, found by binary search among its feature's bounds."""
+    result = counted.withColumn("b", F.lit(0))
+    for feature, edges in bounds.items():
+        if edges:
+            search = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="v", outputCol="__range")
+            found = F.when(F.col("feature") == feature, F.col("__range").cast("int")).otherwise(F.col("b"))
+            result = search.transform(result).withColumn("b", found).drop("__range")
+    return result
 
 
 def _numeric_contributions(assigned: DataFrame, model: GowerModel, bounds: dict[str, list[float]]) -> DataFrame:
@@ -98,11 +103,7 @@ def _numeric_contributions(assigned: DataFrame, model: GowerModel, bounds: dict[
         ])).alias("p"),
     ).select("cluster", "p.feature", "p.v")
     counted = values.groupBy("cluster", "feature", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    bucket = None
-    for c in model.numeric:
-        b = _bucket(F.col("v"), bounds.get(c, []))
-        bucket = F.when(F.col("feature") == c, b) if bucket is None else bucket.when(F.col("feature") == c, b)
-    counted = counted.withColumn("b", bucket)
+    counted = _with_ranges(counted, bounds)
     per_bucket = counted.groupBy("cluster", "feature", "b").agg(
         F.sum("cnt").alias("bc"), F.sum(F.col("cnt") * F.col("v")).alias("bs")
     )
