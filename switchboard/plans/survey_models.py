@@ -39,6 +39,7 @@ KEY = "response_id"
 REBALANCE_SEED = 123
 BALANCED_CATEGORIES = [c for c in ONE_HOT_COLUMNS if c not in ("survey_name", "device_brand")]
 VALIDATION_SHARE = 0.1
+VALIDATION_BLOCKS = 4
 CANDIDATE_PENALTIES = [0.0, 0.01, 0.1]
 STORED_PENALTIES = [0.01, 0.1, 10.0]
 EPS = 1e-15
@@ -189,11 +190,10 @@ def _fit_stored(train: DataFrame, penalties: list[float]) -> list[PipelineModel]
 def train_stored_classifier(spark: SparkSession, root: str, refit: bool = False) -> str:
     """Fit (or reuse) the stored-sentiment classifier: 79 numbers min-max scaled, 23 one-hot columns.
 
-    The penalty is chosen by accuracy on the latest 10% of the training rows,
-    with candidates fitted on the earlier rows. The largest candidate penalty
-    shrinks the model towards the training class shares (it predicts the
-    commonest class); a lighter penalty is kept only when its validation
-    accuracy beats that by more than one standard error.
+    The penalty is chosen on training rows alone: each of the latest ``VALIDATION_BLOCKS`` tenths of them is predicted
+    by candidates fitted on the rows before it. The largest candidate penalty shrinks the model towards the training
+    class shares (it predicts the commonest class); a lighter one is kept only when its accuracy over all blocks beats
+    that by more than two standard errors of the difference.
     """
     if not refit:
         found = latest_version(spark, "stored_sentiment", root)
@@ -203,22 +203,28 @@ def train_stored_classifier(spark: SparkSession, root: str, refit: bool = False)
     train = sized_for_fit(rows.where("split = 'train'")).persist()
     try:
         n = train.count()
-        val_cut = math.floor((1 - VALIDATION_SHARE) * n)
-        early = train.where(F.col("position") <= val_cut).persist()
-        val = train.where(F.col("position") > val_cut)
-        best = STORED_PENALTIES[-1]
-        n_val = n - val_cut
-        if n_val > 0 and val_cut > 0:
-            scores = {}
-            for penalty, cand in zip(STORED_PENALTIES, _fit_stored(early, STORED_PENALTIES)):
-                scores[penalty] = _class_probabilities(cand, cand.transform(val)).agg(
-                    F.avg((F.col("predicted") == F.col("stored_sentiment")).cast("double"))).first()[0] or 0.0
-            prior = scores[STORED_PENALTIES[-1]]
-            margin = math.sqrt(max(prior * (1 - prior), 1e-12) / n_val)
-            fitted = max(STORED_PENALTIES[:-1], key=lambda p: (scores[p], p))
-            if scores[fitted] - prior > margin:
-                best = fitted
-        early.unpersist()
+        right = {p: 0 for p in STORED_PENALTIES}
+        changed = {p: 0 for p in STORED_PENALTIES}
+        for block in range(10 - VALIDATION_BLOCKS, 10):
+            start, end = n * block // 10, n * (block + 1) // 10
+            earlier = train.where(F.col("position") <= start)
+            if start == end or earlier.select("stored_sentiment").distinct().count() < 2:
+                continue
+            scored = train.where(F.col("position").between(start + 1, end))
+            for i, model in enumerate(_fit_stored(earlier, STORED_PENALTIES)):
+                scored = _class_probabilities(model, model.transform(scored)).select(
+                    *scored.columns, F.col("predicted").alias(f"predicted_{i}"))
+            hit = {p: (F.col(f"predicted_{i}") == F.col("stored_sentiment")).cast("int")
+                   for i, p in enumerate(STORED_PENALTIES)}
+            sums = scored.agg(*[F.sum(hit[p]) for p in STORED_PENALTIES],
+                              *[F.count_if(hit[p] != hit[STORED_PENALTIES[-1]]) for p in STORED_PENALTIES]).first()
+            for i, p in enumerate(STORED_PENALTIES):
+                right[p] += sums[i]
+                changed[p] += sums[len(STORED_PENALTIES) + i]
+        heaviest = STORED_PENALTIES[-1]
+        best = max(STORED_PENALTIES, key=lambda p: (right[p], p))
+        if right[best] - right[heaviest] <= 2 * math.sqrt(changed[best]):
+            best = heaviest
         model = _fit_stored(train, [best])[0]
     finally:
         train.unpersist()
