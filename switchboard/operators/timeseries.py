@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchboard.functions.columns import MICROS_PER_HOUR, hour_start
+from switchboard.session import stored
 
 DEFAULT_BLOCK = 8192
 
@@ -43,14 +44,15 @@ def zero_filled_series(df: DataFrame, ts: str) -> DataFrame:
     """Hourly row counts from the first to the last hour of ``ts``, empty hours as 0.
 
     Returns ``hour_start, position, calls``; the hour grid comes from
-    ``spark.range`` and is joined with the per-hour counts.
+    ``spark.range`` and is joined with the per-hour counts, which are stored so
+    that ``df`` is read once however often the series is used.
     """
     spark = df.sparkSession
-    bounds = hour_bounds(df, ts)
+    counts = stored(hourly_counts(df, ts))
+    bounds = hour_bounds(counts, "hour_start")
     if bounds is None:
         return spark.createDataFrame([], "hour_start timestamp, position bigint, calls bigint")
     grid = hours_between(spark, *bounds)
-    counts = hourly_counts(df, ts)
     return grid.join(counts, "hour_start", "left").select(
         "hour_start", "position", F.coalesce(F.col("calls"), F.lit(0)).cast("bigint").alias("calls")
     )

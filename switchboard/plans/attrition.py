@@ -10,6 +10,7 @@ folder under the shared folder and reused unless a refit is requested.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -50,6 +51,12 @@ def model_rows(spark: SparkSession, root: str, fraction: float = 0.7, seed: int
     return split_features(known, fraction, seed)
 
 
+def _bins(train: DataFrame) -> int:
+    """Split candidates per feature for the tree learners: at least 64, and one per category and for unseen values."""
+    row = train.agg(*[F.count_distinct(c) for c in CATEGORY_FEATURES]).first()
+    return max(64, *(n + 1 for n in row))
+
+
 def _encoders() -> list:
     return [
         StringIndexer(inputCols=CATEGORY_FEATURES, outputCols=INDEXED,
@@ -58,15 +65,15 @@ def _encoders() -> list:
     ]
 
 
-def forest_pipeline(trees: int = 100, seed: int = 1) -> Pipeline:
+def forest_pipeline(bins: int, trees: int = 100, seed: int = 1) -> Pipeline:
     """Category vocabularies, feature vector and a random forest (categories as categories)."""
     return Pipeline(stages=[*_encoders(), RandomForestClassifier(
-        labelCol="label", featuresCol="features", numTrees=trees, seed=seed, maxBins=64)])
+        labelCol="label", featuresCol="features", numTrees=trees, seed=seed, maxBins=bins)])
 
 
-def boosted_pipeline(rounds: int = 200, depth: int = 5, seed: int = 1) -> Pipeline:
+def boosted_pipeline(bins: int, rounds: int = 200, depth: int = 5, seed: int = 1) -> Pipeline:
     return Pipeline(stages=[*_encoders(), GBTClassifier(
-        labelCol="label", featuresCol="features", maxIter=rounds, maxDepth=depth, seed=seed, maxBins=64)])
+        labelCol="label", featuresCol="features", maxIter=rounds, maxDepth=depth, seed=seed, maxBins=bins)])
 
 
 def svm_pipeline(iterations: int = 50, penalty: float = 0.5) -> Pipeline:
@@ -74,15 +81,16 @@ def svm_pipeline(iterations: int = 50, penalty: float = 0.5) -> Pipeline:
         labelCol="label", featuresCol="features", maxIter=iterations, regParam=penalty)])
 
 
-def _fit_or_load(spark: SparkSession, root: str, kind: str, pipeline: Pipeline, train: DataFrame,
-                 refit: bool) -> PipelineModel:
+def _fit_or_load(spark: SparkSession, root: str, kind: str, pipeline: Callable[[DataFrame], Pipeline],
+                 train: DataFrame, refit: bool) -> PipelineModel:
+    """The newest saved model of this kind, or a new one fitted by ``pipeline(train)`` and saved."""
     if not refit:
         found = latest_version(spark, kind, root)
         if found:
             return PipelineModel.load(f"{found}/model")
     train = sized_for_fit(train).persist()
     try:
-        model = pipeline.fit(train)
+        model = pipeline(train).fit(train)
     finally:
         train.unpersist()
     path = new_version(spark, kind, root)
@@ -103,21 +111,23 @@ def _scored(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def attrition_random_forest(spark: SparkSession, root: str, refit: bool = False) -> DataFrame:
     """Random forest (100 trees) scores for every row, with its split."""
     rows = model_rows(spark, root)
-    model = _fit_or_load(spark, root, "attrition_forest", forest_pipeline(), rows.where("split = 'train'"), refit)
+    model = _fit_or_load(spark, root, "attrition_forest", lambda train: forest_pipeline(_bins(train)),
+                         rows.where("split = 'train'"), refit)
     return _scored(model, rows)
 
 
 def attrition_boosted_trees(spark: SparkSession, root: str, rounds: int = 200, refit: bool = False) -> DataFrame:
     """Boosted trees (depth 5, 200 rounds) on an 80/20 split."""
     rows = model_rows(spark, root, fraction=0.8)
-    model = _fit_or_load(spark, root, f"attrition_boosted_{rounds}", boosted_pipeline(rounds),
+    model = _fit_or_load(spark, root, f"attrition_boosted_{rounds}",
+                         lambda train: boosted_pipeline(_bins(train), rounds),
                          rows.where("split = 'train'"), refit)
     return _scored(model, rows)
 
 
 def _svm(spark: SparkSession, root: str, refit: bool) -> tuple[PipelineModel, DataFrame]:
     rows = model_rows(spark, root)
-    model = _fit_or_load(spark, root, "attrition_svm", svm_pipeline(), rows.where("split = 'train'"), refit)
+    model = _fit_or_load(spark, root, "attrition_svm", lambda _: svm_pipeline(), rows.where("split = 'train'"), refit)
     return model, rows
 
 
@@ -151,16 +161,15 @@ def attrition_metrics(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def attrition_model_reload(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the forest, save it, load it back, and score every test row with both."""
+def attrition_model_reload(spark: SparkSession, root: str, refit: bool = False) -> DataFrame:
+    """Score every test row with the forest in use and with the copy read back from its folder.
+
+    A saved forest is reused unless ``refit`` asks for a new one, which is saved as the newest version.
+    """
     rows = model_rows(spark, root)
-    train = sized_for_fit(rows.where("split = 'train'")).persist()
-    fitted = forest_pipeline().fit(train)
-    train.unpersist()
-    path = new_version(spark, "attrition_forest", root)
-    fitted.write().save(f"{path}/model")
-    mark_complete(spark, path)
-    reloaded = PipelineModel.load(f"{path}/model")
+    fitted = _fit_or_load(spark, root, "attrition_forest", lambda train: forest_pipeline(_bins(train)),
+                          rows.where("split = 'train'"), refit)
+    reloaded = PipelineModel.load(f"{latest_version(spark, 'attrition_forest', root)}/model")
     test = rows.where("split = 'test'")
     before = fitted.transform(test).select(
         *test.columns, vector_to_array("probability")[1].alias("probability_fitted")
@@ -188,9 +197,14 @@ def attrition_scores(spark: SparkSession, root: str, learner: str = "forest", re
 
 
 def attrition_kmeans_model(spark: SparkSession, root: str, seed: int = 1):
-    """k-means (k = 2) on the unscaled numbers plus frequency indexes, fitted on training rows."""
+    """k-means (k = 2) on the unscaled numbers plus frequency indexes; only the centres come from training rows alone.
+
+    The indexes are those of ``attrition_category_index``: every value's rank among all rows, ties by value.
+    """
     rows = model_rows(spark, root)
-    pipe = Pipeline(stages=[*_encoders(), KMeans(k=2, seed=seed, maxIter=20, featuresCol="features",
+    indexer, assembler = _encoders()
+    indexes = indexer.fit(attrition_features(spark, root))
+    pipe = Pipeline(stages=[indexes, assembler, KMeans(k=2, seed=seed, maxIter=20, featuresCol="features",
                                                  predictionCol="raw_cluster")])
     train = sized_for_fit(rows.where("split = 'train'")).persist()
     model = pipe.fit(train)
@@ -309,7 +323,7 @@ def attrition_slot_indexing(spark: SparkSession, root: str, max_categories: int
     for c in CATEGORY_FEATURES:
         v = vocab.where(F.col("column_name") == c).select(
             F.col("value").alias(c), F.col("category_index").cast("double").alias(f"{c}__idx"))
-        rows = rows.join(F.broadcast(v), c).drop(c).withColumnRenamed(f"{c}__idx", c)
+        rows = rows.join(v, c).drop(c).withColumnRenamed(f"{c}__idx", c)
     long = rows.select(F.explode(F.array(*[
         F.struct(F.lit(s).alias("slot"), F.col(s).cast("double").alias("value")) for s in SLOTS
     ])).alias("p")).select("p.*").distinct()
@@ -336,9 +350,10 @@ def attrition_risk_ranking(spark: SparkSession, root: str, folds: int = 5, seed:
     dealt = sized_for_fit(
         feats.withColumn("fold", F.floor(seeded_unit(seed + 1000, *SPLIT_COLUMNS) * folds).cast("int"))
     ).persist()
+    bins = _bins(dealt)
     scored = None
     for k in range(folds):
-        model = forest_pipeline(seed=seed).fit(dealt.where(F.col("fold") != k))
+        model = forest_pipeline(bins, seed=seed).fit(dealt.where(F.col("fold") != k))
         part = model.transform(dealt.where(F.col("fold") == k)).select(
             "emp_no", "label", "tenure_years", "aht", "attendance",
             vector_to_array("probability")[0].alias("risk"),
@@ -347,7 +362,7 @@ def attrition_risk_ranking(spark: SparkSession, root: str, folds: int = 5, seed:
     dealt.unpersist()
     current = scored.where(F.col("label") == 1.0)
     ranked = with_positions(current, [F.col("risk").desc(), F.col("emp_no"), "tenure_years", "aht", "attendance"],
-                            name="risk_rank", bucket_key=-F.col("risk"))
+                            name="risk_rank")
     leavers = scored.where(F.col("label") != 1.0).withColumn("risk_rank", F.lit(None).cast("bigint"))
     return ranked.unionByName(leavers).select("emp_no", "label", "risk", "risk_rank")
 

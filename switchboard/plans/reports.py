@@ -27,7 +27,8 @@ def write_attrition_reports(spark: SparkSession, root: str, out_dir: str) -> Non
     write_table(per_label, f"{out_dir}/boosted_metrics_per_label")
     svm = attrition.attrition_linear_svm(spark, root)
     write_table(svm, f"{out_dir}/svm_scores")
-    _, per_label = attrition.attrition_metrics(spark.read.parquet(f"{out_dir}/svm_scores"))
+    overall, per_label = attrition.attrition_metrics(spark.read.parquet(f"{out_dir}/svm_scores"))
+    write_table(overall, f"{out_dir}/svm_metrics")
     write_table(per_label, f"{out_dir}/svm_metrics_per_label")
     write_table(attrition.attrition_svm_coefficients(spark, root), f"{out_dir}/svm_coefficients")
     write_table(attrition.attrition_kmeans(spark, root), f"{out_dir}/kmeans_clusters")

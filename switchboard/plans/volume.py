@@ -213,11 +213,21 @@ def volume_last_value_mse(spark: SparkSession, root: str, fraction: float = TRAI
 # ---------------------------------------------------------------- forecast model
 
 
-def forecast_samples(series: DataFrame, window: int = WINDOW,
-                     fraction: float = TRAIN_FRACTION) -> tuple[DataFrame, dict]:
-    """Scaled sliding-window samples labelled with the part of their target hour."""
-    parted, cut, val_cut = with_parts(series, fraction)
-    lo, hi = training_range(parted)
+def forecast_samples(series: DataFrame, window: int = WINDOW, fraction: float = TRAIN_FRACTION,
+                     fitted: dict | None = None) -> tuple[DataFrame, dict]:
+    """Scaled sliding-window samples labelled with the part of their target hour.
+
+    ``fitted``: statistics saved with a model. Its range and its borders between parts then hold, also when the log has
+    grown since; hours after its last one belong to the test part.
+    """
+    if fitted:
+        window, lo, hi = fitted["window"], fitted["lo"], fitted["hi"]
+        cut, val_cut = fitted["train_hours"], fitted["validation_cut"]
+        parted = series.withColumn("part", F.when(F.col("position") <= cut, "train")
+                                   .when(F.col("position") <= val_cut, "validation").otherwise("test"))
+    else:
+        parted, cut, val_cut = with_parts(series, fraction)
+        lo, hi = training_range(parted)
     scaled_series = parted.withColumn("scaled", scaled("calls", lo, hi))
     samples = sliding_windows(scaled_series, "position", "scaled", window,
                               keep=["hour_start", "part", "calls"])
@@ -316,7 +326,7 @@ def call_volume_forecast(spark: SparkSession, root: str, refit: bool = False) ->
     """Predicted against actual calls for every validation and test hour."""
     path = train_volume_forecast(spark, root, refit=refit)
     model, stats = load_forecast(spark, path)
-    samples, _ = forecast_samples(hourly_series(spark, root), stats["window"])
+    samples, _ = forecast_samples(hourly_series(spark, root), fitted=stats)
     held = samples.where(F.col("part").isin("validation", "test"))
     lo, hi = stats["lo"], stats["hi"]
     return model.transform(held).select(

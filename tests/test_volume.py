@@ -68,3 +68,17 @@ def test_forecast_beats_last_value(spark):
     nxt = volume.next_hour_volume_forecast(spark, root).first()
     last = volume.hourly_call_volume(spark, root).agg(F.max("hour_start")).first()[0]
     assert (nxt.hour_start - last).total_seconds() == 3600
+
+
+def test_forecast_keeps_its_scale_when_the_log_has_grown(spark):
+    def series(hours):
+        return spark.range(1, hours + 1).select(
+            F.timestamp_seconds(F.col("id") * 3600).alias("hour_start"), F.col("id").alias("position"),
+            F.col("id").alias("calls"))
+
+    _, stats = volume.forecast_samples(series(100), window=5)
+    assert (stats["lo"], stats["hi"]) == (1.0, 80.0)
+    grown, _ = volume.forecast_samples(series(200), fitted=stats)
+    rows = {r.position: r for r in grown.select(F.col("calls").alias("position"), "part", "label").collect()}
+    assert rows[80].label == 1.0 and rows[80].part == "train"
+    assert rows[81].part == "validation" and rows[200].part == "test"
