@@ -309,7 +309,8 @@ def candidate_pairs(blocks: DataFrame, percent: int, leaders_only: bool) -> Data
                 held.append(batch.slice(max(stop, 0)))
 
     columns = ("block", "class", "size", "counts", "label")
-    return blocks.select(*columns).repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long").distinct()
+    # A hash of the block, as Spark drops a repartition by a key that a join before it used, and may then split that join.
+    return blocks.select(*columns).repartition(F.xxhash64("block")).sortWithinPartitions("block").mapInArrow(run, "a long, b long").distinct()
 
 
 def wanted_texts(keys: DataFrame) -> np.ndarray:
