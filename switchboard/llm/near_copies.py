@@ -9,6 +9,9 @@
 4. Pairs are verified on the full sets. First every class is compared with a few leaders of its neighbourhood; then only
    pairs whose components still differ. A large group of copies thus costs links in proportion to its size, and no link
    between components is missed.
+
+Near-copies share many blocks. Every class carries its first few block numbers, so that a pair is left to an earlier
+block that is known to hold both; the first block they share never leaves it.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ SHINGLE = 5
 GROUP_SIZE = 2
 LEAST = 16
 LEADERS = 8
+FIRST_BLOCKS = 16
 LEAF = 64
 COMMON = 8
 MOST_COMMON = 1 << 19
@@ -237,6 +241,26 @@ class Points:
         return result
 
 
+class FirstBlocks:
+    """The first blocks of several classes, at most FIRST_BLOCKS each."""
+
+    def __init__(self, blocks: pa.ChunkedArray):
+        lists = blocks.combine_chunks()
+        count = lists.value_lengths().to_numpy()
+        self.numbers = np.full((len(lists), FIRST_BLOCKS), np.iinfo(np.int64).max)
+        self.numbers[np.arange(FIRST_BLOCKS) < count[:, None]] = lists.flatten().to_numpy()
+
+    def meet_before(self, block: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the classes of each pair (a, b) are known to share a block that comes before the given one."""
+        result = np.zeros(len(a), dtype=bool)
+        for at in range(0, len(a), 4096):
+            part = slice(at, at + 4096)
+            left, right = self.numbers[a[part]], self.numbers[b[part]]
+            shared = (left[:, :, None] == right[:, None, :]).any(axis=2)
+            result[part] = (shared & (left < block[part, None])).any(axis=1)
+        return result
+
+
 class CountTree:
     """R-tree over some of the points: leaves of similar ones, each with its largest count per coordinate."""
 
@@ -261,7 +285,9 @@ class CountTree:
 
 
 def candidate_pairs(blocks: DataFrame, percent: int, leaders_only: bool) -> DataFrame:
-    """Pairs (a, b) of classes within a block that the bound allows, from rows (block, class, size, counts, label).
+    """Pairs (a, b) of classes within a block that the bound allows.
+
+    blocks has the columns block, class, size, counts, first_blocks and label.
 
     leaders_only: the smallest class becomes leader and is paired with what its search finds; a class that LEADERS
     leaders have found takes no further part. Otherwise: all pairs with different labels.
@@ -287,7 +313,9 @@ def candidate_pairs(blocks: DataFrame, percent: int, leaders_only: bool) -> Data
         found = [(a[fine], b[fine])]
         for start, end in zip(edges[:-1][~two], edges[1:][~two]):
             found += larger_block(points, np.arange(start, end), klass, labels)
-        a, b = (klass[np.concatenate(side)] for side in zip(*found))
+        a, b = (np.concatenate(side) for side in zip(*found))
+        here = ~FirstBlocks(table["first_blocks"]).meet_before(block[a], a, b)
+        a, b = klass[a[here]], klass[b[here]]
         return np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -308,7 +336,7 @@ def candidate_pairs(blocks: DataFrame, percent: int, leaders_only: bool) -> Data
             if batch is not None:
                 held.append(batch.slice(max(stop, 0)))
 
-    columns = ("block", "class", "size", "counts", "label")
+    columns = ("block", "class", "size", "counts", "first_blocks", "label")
     # A hash of the block, as Spark drops a repartition by a key that a join before it used, and may then split that join.
     return blocks.select(*columns).repartition(F.xxhash64("block")).sortWithinPartitions("block").mapInArrow(run, "a long, b long").distinct()
 
@@ -375,7 +403,9 @@ def near_copy_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     signed = stored(signatures(docs, id_col, text_col))
     blocks = stored(shared_blocks(docs, text_col, percent, common_shingles(docs, text_col)))
-    points = stored(signed.join(blocks.select("class").distinct(), "class", "left_semi").dropDuplicates(["class"]))
+    # A class has at most as many blocks as its text has shingles.
+    met = blocks.groupBy("class").agg(F.slice(F.sort_array(F.collect_set("block")), 1, FIRST_BLOCKS).alias("first_blocks"))
+    points = stored(signed.dropDuplicates(["class"]).join(met, "class"))
     rows = blocks.join(points, "class")
 
     def verified(pairs: DataFrame) -> DataFrame:
