@@ -20,6 +20,7 @@ from switchboard.llm.batches import Texts, map_texts, text_udf
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
+SAMPLE_PARTS = 64
 BLOCK = 512
 UNKNOWN = "und"
 
@@ -131,10 +132,14 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Rows without a language or text are left out; the texts are chosen by a hash of their id, and an id
     with several languages counts under one of them. None if none is left.
     """
-    rank = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    order = F.xxhash64("id"), "id"
+    # The first of every part, then the first of those: a frequent language's rows never meet in one task.
+    part = F.pmod(order[0], F.lit(SAMPLE_PARTS))
     named = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    chosen = (named.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-              .withColumn("n", F.row_number().over(rank)).where(F.col("n") <= docs_per_language).drop("n"))
+    chosen = named.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
+    for keys in (["lang", part], ["lang"]):
+        rank = Window.partitionBy(*keys).orderBy(*order)
+        chosen = chosen.withColumn("n", F.row_number().over(rank)).where(F.col("n") <= docs_per_language).drop("n")
     languages = dict(chosen.collect())
     if not languages:
         return None
