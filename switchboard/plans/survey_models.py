@@ -14,7 +14,7 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -88,7 +88,7 @@ def _save(spark: SparkSession, root: str, kind: str, model: PipelineModel) -> st
 def train_score_model(spark: SparkSession, root: str, refit: bool = False) -> str:
     """Fit (or reuse) the score regression: 80 numbers and 23 one-hot columns, min-max scaled."""
     if not refit:
-        found = latest_version(spark, "survey_score", root)
+        found = latest_version(spark, "survey_score_units", root)
         if found:
             return found
     rows = model_rows(spark, root, NUMERIC_80, "score")
@@ -103,45 +103,31 @@ def train_score_model(spark: SparkSession, root: str, refit: bool = False) -> st
             LinearRegression(featuresCol="features", labelCol="score_d_scaled", maxIter=100,
                              regParam=0.01, elasticNetParam=0.0),
         ])
-        model = pipe.fit(train)
+        lo, hi = stats["score_d"]
+        in_score_units = SQLTransformer(
+            statement=f"SELECT *, LEAST(GREATEST(prediction * {hi - lo!r}D + {lo!r}D, {lo!r}D), {hi!r}D) AS predicted FROM __THIS__")
+        model = PipelineModel([*pipe.fit(train).stages, in_score_units])
     finally:
         train.unpersist()
-    return _save(spark, root, "survey_score", model)
+    return _save(spark, root, "survey_score_units", model)
 
 
 def survey_score_prediction(spark: SparkSession, root: str, refit: bool = False) -> DataFrame:
     """Predicted against actual score per response, in score units, clipped to the training range."""
     model = PipelineModel.load(f"{train_score_model(spark, root, refit)}/model")
     rows = model_rows(spark, root, NUMERIC_80, "score").withColumn("score_d", F.col("score").cast("double"))
-    stats_stage = model.stages[2]
-    lo, hi = _score_range(stats_stage.getStatement())
-    out = model.transform(rows)
-    pred = F.col("prediction") * F.lit(hi - lo) + F.lit(lo)
-    return out.select(KEY, "split", "survey_name", F.col("score").alias("actual"),
-                      F.least(F.greatest(pred, F.lit(lo)), F.lit(hi)).alias("predicted"))
-
-
-def _score_range(statement: str) -> tuple[float, float]:
-    """Training minimum and maximum of the score, read back from the fitted scaler."""
-    part = statement.split("AS `score_d_scaled`")[0].rsplit(",", 1)[-1]
-    if "CAST(0.0" in part:
-        raise ValueError("the training scores are constant")
-    lo = float(part.split("- (")[1].split(")")[0])
-    width = float(part.split("/ (")[1].split(")")[0])
-    return lo, lo + width
+    return model.transform(rows).select(KEY, "split", "survey_name", F.col("score").alias("actual"), "predicted")
 
 
 def survey_score_error(spark: SparkSession, root: str) -> DataFrame:
     """Test mean squared error in score units and in scaled units, and that of the training mean."""
     pred = survey_score_prediction(spark, root)
-    model = PipelineModel.load(f"{train_score_model(spark, root)}/model")
-    lo, hi = _score_range(model.stages[2].getStatement())
-    mean = pred.where("split = 'train'").agg(F.avg("actual")).first()[0]
+    mean, width = pred.where("split = 'train'").agg(F.avg("actual"), F.max("actual") - F.min("actual")).first()
     test = pred.where("split = 'test'")
     return test.agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.pow(F.col("predicted") - F.col("actual"), 2)).alias("mse_score"),
-        (F.avg(F.pow(F.col("predicted") - F.col("actual"), 2)) / F.lit((hi - lo) ** 2)).alias("mse_scaled"),
+        (F.avg(F.pow(F.col("predicted") - F.col("actual"), 2)) / F.nullif(F.lit(float(width) ** 2), F.lit(0.0))).alias("mse_scaled"),
         F.avg(F.pow(F.lit(mean) - F.col("actual"), 2)).alias("baseline_mse_score"),
     )
 
@@ -149,8 +135,12 @@ def survey_score_error(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- sentiment classifiers
 
 
-def _class_probabilities(model: PipelineModel, scored: DataFrame) -> DataFrame:
-    """predicted class and prob_negative / prob_natural / prob_positive from a fitted pipeline."""
+def _class_probabilities(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Rows with the predicted class and prob_negative / prob_natural / prob_positive from a fitted pipeline.
+
+    The pipeline's label indexer is left out, so rows may have labels that training never saw, or none.
+    """
+    scored = PipelineModel([*model.stages[:-2], model.stages[-1]]).transform(rows)
     labels = list(model.stages[-2].labelsArray[0]) if hasattr(model.stages[-2], "labelsArray") else []
     probs = vector_to_array("probability")
     cols = {}
@@ -212,7 +202,7 @@ def train_stored_classifier(spark: SparkSession, root: str, refit: bool = False)
                 continue
             scored = train.where(F.col("position").between(start + 1, end))
             for i, model in enumerate(_fit_stored(earlier, STORED_PENALTIES)):
-                scored = _class_probabilities(model, model.transform(scored)).select(
+                scored = _class_probabilities(model, scored).select(
                     *scored.columns, F.col("predicted").alias(f"predicted_{i}"))
             hit = {p: (F.col(f"predicted_{i}") == F.col("stored_sentiment")).cast("int")
                    for i, p in enumerate(STORED_PENALTIES)}
@@ -235,7 +225,7 @@ def stored_sentiment_classifier(spark: SparkSession, root: str, refit: bool = Fa
     """Stored sentiment predicted from customer features, per response with its split."""
     model = PipelineModel.load(f"{train_stored_classifier(spark, root, refit)}/model")
     rows = model_rows(spark, root, NUMERIC_79, "stored_sentiment")
-    out = _class_probabilities(model, model.transform(rows))
+    out = _class_probabilities(model, rows)
     return out.select(KEY, "split", F.col("stored_sentiment").alias("actual"), "predicted",
                       "prob_negative", "prob_natural", "prob_positive")
 
@@ -290,7 +280,7 @@ def train_balanced_classifier(spark: SparkSession, root: str, refit: bool = Fals
         best, best_acc = CANDIDATE_PENALTIES[0], -1.0
         if val.take(1):
             for penalty, cand in zip(CANDIDATE_PENALTIES, _fit_candidates(early, CANDIDATE_PENALTIES)):
-                acc = _class_probabilities(cand, cand.transform(val)).agg(
+                acc = _class_probabilities(cand, val).agg(
                     F.avg((F.col("predicted") == F.col("sentiment")).cast("double"))).first()[0]
                 if acc is not None and acc > best_acc:
                     best, best_acc = penalty, acc
@@ -304,7 +294,7 @@ def balanced_sentiment_classifier(spark: SparkSession, root: str, refit: bool =
     """Re-banded sentiment predicted for every test response by the rebalanced classifier."""
     model = PipelineModel.load(f"{train_balanced_classifier(spark, root, refit)}/model")
     test = balanced_rows(spark, root).where("split = 'test'")
-    out = _class_probabilities(model, model.transform(test))
+    out = _class_probabilities(model, test)
     return out.select(KEY, F.col("sentiment").alias("actual"), "predicted",
                       "prob_negative", "prob_natural", "prob_positive")
 
@@ -336,10 +326,7 @@ def sentiment_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
     keep = F.lit(True)
     for c in NUMERIC_79:
         keep = keep & F.col(c).isNotNull()
-    rows = with_category_text(clean.where(keep)).withColumn("sentiment", F.coalesce("sentiment", F.lit("")))
-    stages = model.stages[:4] + model.stages[5:]
-    scorer = PipelineModel(stages=stages)
-    out = _class_probabilities(model, scorer.transform(rows))
+    out = _class_probabilities(model, with_category_text(clean.where(keep)))
     return out.select(KEY, "predicted", "prob_negative", "prob_natural", "prob_positive")
 
 
