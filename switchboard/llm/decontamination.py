@@ -1,27 +1,30 @@
 """Finds copies of test items in training texts, edited and paraphrased ones included.
 
-Short word n-grams of the test items are seeds. A seed that a training text shares says where a copy could lie; seeds
-that are common in the corpus say little, so only places with one of an item's rarer seeds go on. There, Smith-Waterman
-alignment of the item's words with the surrounding words gives the share of the item that the text repeats in order.
+Short word n-grams of the test items are seeds. A seed that a training text shares says where a copy could lie. At every
+such place, Smith-Waterman alignment of the item's words with the surrounding words gives the share of the item that the
+text repeats in order. How often a seed occurs elsewhere does not matter, so a copy is found whatever other copies exist.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from switchboard.llm.batches import Texts, map_texts
-from switchboard.llm.stored import stored
 from switchboard.llm.words import ngram_hashes, split_words
 
 SEED_WORDS = 3
 ITEM_BLOCK = 20_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 BATCH = 256
+PLACES = 1 << 14
 
 
 class TestItems:
@@ -40,8 +43,8 @@ class TestItems:
         self.known = np.zeros(1 << self.bits, dtype=bool)
         self.known[seeds >> np.uint64(64 - self.bits)] = True
 
-    def places(self, texts: Texts) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray]]:
-        """(text, item, first word, words, seeds) of every stretch of a text that shares seeds with an item."""
+    def places(self, texts: Texts) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """(text, item, first word, words) of every stretch of a text that shares seeds with an item."""
         words = split_words(texts, lower=True)
         at, grams = ngram_hashes(words, SEED_WORDS)
         near = self.known[grams >> np.uint64(64 - self.bits)]
@@ -54,7 +57,7 @@ class TestItems:
         item, text = self.item[which], words.text[at[hit]]
         begin = at[hit] - self.place[which]
         order = np.lexsort((begin, item, text))
-        item, text, begin, seed = item[order], text[order], begin[order], grams[hit][order]
+        item, text, begin = item[order], text[order], begin[order]
         size = np.diff(self.edges)[item]
         new = np.r_[True, (item[1:] != item[:-1]) | (text[1:] != text[:-1]) | (begin[1:] - begin[:-1] > size[1:] // 2)]
         starts = np.flatnonzero(new)
@@ -63,7 +66,7 @@ class TestItems:
             spare = size[s] // 4 + 2
             first = max(borders[text[s]], begin[s] - spare)
             last = min(borders[text[s] + 1], begin[e - 1] + size[s] + spare)
-            yield text[s], item[s], first - borders[text[s]], words.hash[first:last], np.unique(seed[s:e])
+            yield text[s], item[s], first - borders[text[s]], words.hash[first:last]
 
 
 def alignment_scores(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -102,7 +105,7 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_
     """
     named = items.where(F.col(item_text_col).isNotNull()).select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
     blocks = max(1, -(-named.count() // ITEM_BLOCK))
-    kinds = [docs.select(id_col).schema[0].dataType.simpleString(), named.schema["item"].dataType.simpleString()]
+    kinds = [docs.select(id_col).schema[0].dataType, named.schema["item"].dataType]
     found = None
     for k in range(blocks):
         part = named.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k)
@@ -112,36 +115,21 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_
     return found
 
 
-def _passages(docs: DataFrame, items: TestItems, kinds: list[str], id_col: str, text_col: str, least: float) -> DataFrame:
+def _passages(docs: DataFrame, items: TestItems, kinds: list[DataType], id_col: str, text_col: str, least: float) -> DataFrame:
     def seek(ids, column):
-        places = list(items.places(Texts(column)))
-        text, item, first, words, seeds = zip(*places) if places else ((), (), (), (), ())
-        return [ids.take(pa.array(text, pa.int64())), pa.array(item, pa.int64()), pa.array(first, pa.int64()),
-                pa.array([w.tobytes() for w in words], pa.binary()),
-                pa.array([s.view(np.int64) for s in seeds], pa.list_(pa.int64()))]
-
-    places = stored(map_texts(docs, id_col, text_col, lambda: seek,
-                              f"id {kinds[0]}, item long, first_word long, words binary, seeds array<bigint>"))
-    counts = places.select("item", F.explode("seeds").alias("seed")).groupBy("item", "seed").count()
-    # The rarer half of an item's seeds; an item that leaked often keeps seeds too, as its own copies make them frequent.
-    rank = F.percent_rank().over(Window.partitionBy("item").orderBy("count"))
-    rare = counts.withColumn("rank", rank).where("rank <= 0.5").groupBy("item").agg(F.collect_list("seed").alias("rare"))
-    chosen = places.join(F.broadcast(rare), "item").where(F.arrays_overlap("seeds", "rare")).drop("seeds", "rare")
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            item = batch.column("item").to_pylist()
-            pairs = [(items.words[items.edges[i]:items.edges[i + 1]], np.frombuffer(w, np.uint64))
-                     for i, w in zip(item, batch.column("words").to_pylist())]
-            score = alignment_scores(pairs)
-            names = pa.array([items.ids[i] for i in item], type=item_type)
-            rows = pa.RecordBatch.from_arrays(
-                [batch.column("id"), names, pa.array(score), batch.column("first_word"),
-                 pa.array([len(w) for _, w in pairs], pa.int64())], names=["id", "item", "score", "first_word", "n_words"])
-            yield rows.filter(pa.array(score >= least))
-
-    item_type = pa.string() if kinds[1] == "string" else pa.int64() if kinds[1] == "bigint" else None
-    aligned = chosen.mapInArrow(align, f"id {kinds[0]}, item {kinds[1]}, score double, first_word long, n_words long")
+        found = []
+        places = items.places(Texts(column))
+        while part := list(itertools.islice(places, PLACES)):
+            scores = alignment_scores([(items.words[items.edges[i]:items.edges[i + 1]], words) for _, i, _, words in part])
+            found += [(text, items.ids[i], score, first, len(words))
+                      for (text, i, first, words), score in zip(part, scores) if score >= least]
+        text, item, score, first, size = zip(*found) if found else ((),) * 5
+        return [ids.take(pa.array(text, pa.int64())), pa.array(item, item_type), pa.array(score, pa.float64()),
+                pa.array(first, pa.int64()), pa.array(size, pa.int64())]
+
+    item_type = to_arrow_type(kinds[1])
+    aligned = map_texts(docs, id_col, text_col, lambda: seek,
+                        f"id {kinds[0].simpleString()}, item {kinds[1].simpleString()}, score double, first_word long, n_words long")
     best = F.max(F.struct("score", "first_word", "n_words")).alias("best")
     return aligned.groupBy("id", "item").agg(best).select("id", "item", "best.*")
 

@@ -64,6 +64,17 @@ def test_edited_copies_of_test_items_are_found(spark):
     assert {(row.id, row.item) for row in found.collect()} == leaked
 
 
+def test_an_edited_copy_is_found_beside_many_exact_ones(spark):
+    item = [f"w{i}" for i in range(30)]
+    edited = list(item)
+    for at in (3, 9, 15, 21, 27):
+        edited[at] = f"changed{at}"
+    docs = [(i, " ".join(item)) for i in range(10)] + [(10, " ".join(["before", *edited, "after"])), (11, "w1 w2 w3 and no more")]
+    found = decontamination.contaminated_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                                  spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {row.id: row.score for row in found.collect()} == {**dict.fromkeys(range(10), 1.0), 10: 0.75}
+
+
 def test_archives_return_every_payload(spark, tmp_path):
     draw = random.Random(4)
     parts = ["\r\n", "\r", "\n", "a", "é", "\r\n\r\n", "WARC/1.1"]
