@@ -12,6 +12,9 @@
 
 Near-copies share many blocks. Every class carries its first few block numbers, so that a pair is left to an earlier
 block that is known to hold both; the first block they share never leaves it.
+
+A block is compared in cells of bounded size, each by itself, so no task has to hold a large block. Leaders of a large
+block go to all its cells; later every two of its parts that can hold unjoined pairs meet in a cell.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ LEAST = 16
 LEADERS = 8
 FIRST_BLOCKS = 16
 LEAF = 64
+CELL = 4096
+SHARED = 256
 COMMON = 8
 MOST_COMMON = 1 << 19
 FILTER_BITS = 26
@@ -284,19 +289,57 @@ class CountTree:
         return found[self.points.may_link(np.full(len(found), row), found)]
 
 
-def candidate_pairs(blocks: DataFrame, percent: int, leaders_only: bool) -> DataFrame:
-    """Pairs (a, b) of classes within a block that the bound allows.
+def leader_cells(blocks: DataFrame) -> DataFrame:
+    """Cells of about CELL classes (cell, side, block, class, label) for the comparison with leaders.
+
+    About SHARED of the smallest classes of a larger block are in all its cells, so that its cells have leaders in common.
+    """
+    large = blocks.groupBy("block").agg(F.count("*").alias("n")).where(F.col("n") > CELL)
+    parts = F.ceil(F.coalesce("n", F.lit(1)) / CELL)
+    # Classes are hashes, spread evenly over all 64-bit numbers.
+    shared = F.col("class") < (2 * SHARED / F.col("n") - 1) * 2.0 ** 63
+    part = F.explode(F.when(shared, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(F.pmod("class", parts))))
+    dealt = blocks.join(large, "block", "left").select("block", "class", part.alias("part"))
+    return dealt.select(F.xxhash64("block", "part").alias("cell"), F.lit(0).alias("side"), "block", "class", F.col("class").alias("label"))
+
+
+def pair_cells(blocks: DataFrame) -> DataFrame:
+    """Cells of at most about two times CELL classes in which all pairs of a block with different labels meet.
+
+    blocks has the columns block, class and label. Blocks with one label are left out. A larger block is cut into parts,
+    those of its most frequent label apart from the others, and every two parts share a cell unless both have that label.
+    side: 0 for classes compared with each other, or 1 for those of one part and 2 for those of the other.
+    """
+    labels = blocks.groupBy("block", "label").agg(F.count("*").alias("n"))
+    counts = labels.groupBy("block").agg(F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("kinds"))
+    large = F.col("n") > CELL
+    main = large & (F.col("label") == F.col("top.label"))
+    rest = F.when(large, F.ceil((F.col("n") - F.col("top.n")) / CELL)).otherwise(1)
+    mains = F.when(large, F.ceil(F.col("top.n") / CELL)).otherwise(0)
+    part = F.when(main, rest + F.pmod("class", F.greatest(mains, F.lit(1)))).otherwise(F.pmod("class", rest))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.when(main, rest).otherwise(rest + mains) - 1))
+    dealt = blocks.join(counts.where("kinds > 1"), "block").select("block", "class", "label", part.alias("part"), other.alias("other"))
+    side = F.when(F.col("part") == F.col("other"), 0).when(F.col("part") < F.col("other"), 1).otherwise(2)
+    return dealt.select(F.xxhash64("block", F.least("part", "other"), F.greatest("part", "other")).alias("cell"),
+                        side.alias("side"), "block", "class", "label")
+
+
+def candidate_pairs(cells: DataFrame, percent: int, leaders_only: bool) -> DataFrame:
+    """Pairs (a, b) of classes within a cell that the bound allows.
 
-    blocks has the columns block, class, size, counts, first_blocks and label.
+    cells has the columns cell, side, block, class, label, size, counts and first_blocks.
 
     leaders_only: the smallest class becomes leader and is paired with what its search finds; a class that LEADERS
     leaders have found takes no further part. Otherwise: all pairs with different labels.
     """
 
-    def larger_block(points: Points, rows: np.ndarray, klass: np.ndarray, labels: np.ndarray) -> Iterator[tuple]:
-        tree, open_ = CountTree(points, rows), np.zeros(len(klass), dtype=np.int64)
+    def larger_cell(points: Points, rows: np.ndarray, side: np.ndarray, klass: np.ndarray, labels: np.ndarray) -> Iterator[tuple]:
+        seeking, sought = rows[side[rows] != 2], rows[side[rows] != 1]
+        if not len(seeking) or not len(sought):
+            return
+        tree, open_ = CountTree(points, sought), np.zeros(len(klass), dtype=np.int64)
         open_[rows] = LEADERS
-        for row in rows[np.argsort(klass[rows])]:
+        for row in seeking[np.argsort(klass[seeking])]:
             if open_[row]:
                 open_[row] = 0
                 found = tree.search(row, open_ > 0 if leaders_only else (open_ > 0) & (labels != labels[row]))
@@ -304,15 +347,15 @@ def candidate_pairs(blocks: DataFrame, percent: int, leaders_only: bool) -> Data
                 yield np.full(len(found), row), found
 
     def pairs_of(table: pa.Table) -> np.ndarray:
-        block, klass, sizes, labels = (table[c].to_numpy() for c in ("block", "class", "size", "label"))
+        cell, side, block, klass, sizes, labels = (table[c].to_numpy() for c in ("cell", "side", "block", "class", "size", "label"))
         points = Points(table["counts"].to_pylist(), sizes, percent)
-        edges = np.r_[np.flatnonzero(np.r_[True, block[1:] != block[:-1]]), len(block)]
+        edges = np.r_[np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]), len(cell)]
         two = np.diff(edges) == 2
         a, b = edges[:-1][two], edges[:-1][two] + 1
         fine = points.may_link(a, b) & (leaders_only | (labels[a] != labels[b]))
         found = [(a[fine], b[fine])]
         for start, end in zip(edges[:-1][~two], edges[1:][~two]):
-            found += larger_block(points, np.arange(start, end), klass, labels)
+            found += larger_cell(points, np.arange(start, end), side, klass, labels)
         a, b = (np.concatenate(side) for side in zip(*found))
         here = ~FirstBlocks(table["first_blocks"]).meet_before(block[a], a, b)
         a, b = klass[a[here]], klass[b[here]]
@@ -323,7 +366,7 @@ def candidate_pairs(blocks: DataFrame, percent: int, leaders_only: bool) -> Data
         for batch in itertools.chain(batches, [None]):
             if batch is not None and not batch.num_rows:
                 continue
-            # The last block of a batch may go on in the next one.
+            # The last cell of a batch may go on in the next one.
             stop = 0 if batch is None else int(np.searchsorted(batch.column(0).to_numpy(), batch.column(0)[-1].as_py()))
             if batch is not None and not stop and held:
                 stop = 0 if held[-1].column(0)[-1] == batch.column(0)[0] else -1
@@ -336,9 +379,8 @@ def candidate_pairs(blocks: DataFrame, percent: int, leaders_only: bool) -> Data
             if batch is not None:
                 held.append(batch.slice(max(stop, 0)))
 
-    columns = ("block", "class", "size", "counts", "first_blocks", "label")
-    # A hash of the block, as Spark drops a repartition by a key that a join before it used, and may then split that join.
-    return blocks.select(*columns).repartition(F.xxhash64("block")).sortWithinPartitions("block").mapInArrow(run, "a long, b long").distinct()
+    columns = ("cell", "side", "block", "class", "size", "counts", "first_blocks", "label")
+    return cells.select(*columns).repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long").distinct()
 
 
 def wanted_texts(keys: DataFrame) -> np.ndarray:
@@ -406,19 +448,17 @@ def near_copy_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # A class has at most as many blocks as its text has shingles.
     met = blocks.groupBy("class").agg(F.slice(F.sort_array(F.collect_set("block")), 1, FIRST_BLOCKS).alias("first_blocks"))
     points = stored(signed.dropDuplicates(["class"]).join(met, "class"))
-    rows = blocks.join(points, "class")
 
     def verified(pairs: DataFrame) -> DataFrame:
         named = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(points, "class")
         sets = class_sets(docs, id_col, text_col, named.select(F.xxhash64("id").alias("key")))
         return stored(verified_links(pairs, stored(sets), percent))
 
-    pairs = stored(candidate_pairs(rows.withColumn("label", F.col("class")), percent, leaders_only=True))
+    pairs = stored(candidate_pairs(leader_cells(blocks).join(points, "class"), percent, leaders_only=True))
     links = verified(pairs)
     found = connected_components(links).withColumnRenamed("node", "class")
-    rows = rows.join(found, "class", "left").withColumn("label", F.coalesce("label", "class"))
-    apart = rows.groupBy("block").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    others = candidate_pairs(rows.join(apart.select("block"), "block", "left_semi"), percent, leaders_only=False)
+    labelled = blocks.join(found, "class", "left").withColumn("label", F.coalesce("label", "class"))
+    others = candidate_pairs(pair_cells(labelled).join(points, "class"), percent, leaders_only=False)
     late = verified(stored(others.join(pairs, ["a", "b"], "left_anti")))
     if not late.isEmpty():
         found = connected_components(links.union(late)).withColumnRenamed("node", "class")

@@ -6,6 +6,8 @@ import random
 import re
 import uuid
 
+import pytest
+
 from switchboard.llm import decontamination, near_copies, warc
 
 
@@ -30,7 +32,10 @@ def groups(rows):
     return {i: (len(sets[i]), top(i)) for i in sets}
 
 
-def test_near_copy_groups_match_brute_force(spark):
+@pytest.mark.parametrize("cell", [near_copies.CELL, 8])
+def test_near_copy_groups_match_brute_force(spark, monkeypatch, cell):
+    monkeypatch.setattr(near_copies, "CELL", cell)
+    monkeypatch.setattr(near_copies, "SHARED", cell // 4)
     draw = random.Random(1)
     bases = [[f"w{draw.randint(0, 400)}" for _ in range(draw.randint(1, 120))] for _ in range(25)]
     rows = [(-3, None), (-2, ""), (-1, " \n")]
@@ -45,6 +50,22 @@ def test_near_copy_groups_match_brute_force(spark):
     assert near_copies.near_copy_components(docs.limit(0)).count() == 0
 
 
+def test_large_blocks_are_compared_in_small_cells(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "CELL", 50)
+    monkeypatch.setattr(near_copies, "SHARED", 10)
+    draw = random.Random(5)
+    classes = [(1, draw.getrandbits(64) - 2 ** 63, 0 if i < 400 else i % 90) for i in range(600)]
+    blocks = spark.createDataFrame(classes, "block long, class long, label long")
+    assert near_copies.leader_cells(blocks).groupBy("cell").count().agg({"count": "max"}).first()[0] < 120
+    cells, met = {}, set()
+    for row in near_copies.pair_cells(blocks).collect():
+        cells.setdefault(row.cell, []).append(row)
+    assert max(map(len, cells.values())) < 200
+    for rows in cells.values():
+        met |= {frozenset((a["class"], b["class"])) for a in rows for b in rows if a.side != 2 and b.side != 1 and a.label != b.label}
+    assert met == {frozenset((a, b)) for _, a, x in classes for _, b, y in classes if x != y}
+
+
 def test_edited_copies_of_test_items_are_found(spark):
     draw = random.Random(2)
     words = lambda n: [f"w{draw.randint(0, 3000)}" for _ in range(n)]
