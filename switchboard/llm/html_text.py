@@ -8,7 +8,9 @@ the largest sum among nodes whose density reaches the lowest one on the way from
 from __future__ import annotations
 
 import html
+import itertools
 import math
+import operator
 import re
 
 import pyarrow as pa
@@ -31,8 +33,9 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
           "option": ({"option"}, {"select"})}
-# Elements that never hold main text, and words in class, id or role that mark such parts.
-ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "canvas", "object"}
+# Elements that never hold main text, and words in class, id or role that mark such parts. Wrappers of a whole page can
+# have such words too ("has-sidebar"), or be a form, so these parts go only if the running text is elsewhere.
+ASIDE = {"head", "nav", "footer", "aside", "button", "select", "menu", "dialog", "svg", "canvas", "object"}
 MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb",
          "breadcrumbs", "comment", "comments", "complementary", "contentinfo", "cookie", "cookies", "disqus", "footer",
          "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
@@ -41,6 +44,8 @@ MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "aler
 
 # Text beside the densest part belongs to it down to this fraction of the density found on the way to the body.
 SECTION = 4
+# A part with a marked name is beside the main text if an article element next to it has at least this fraction of its text.
+BESIDE = 10
 
 
 class Page:
@@ -49,9 +54,11 @@ class Page:
     def __init__(self, source: str):
         self.parent, self.tag, self.end = [-1], ["html"], [0]
         self.chars, self.tags, self.link_chars, self.link_tags = [0], [0], [0], [0]
-        self.hides = [False]
+        self.hides, self.marked = [False], [False]
         self.texts: list[tuple[int, int, str]] = []
         self._parse(source)
+        if any(self.marked):
+            self._drop_marked()
 
     def _parse(self, source: str) -> None:
         stack, block, hidden, links, at = [0], 0, 0, 0, 0
@@ -101,11 +108,12 @@ class Page:
             if closing:
                 continue
             node, parent = len(self.tag), stack[-1]
-            hides = self._hides(name, rest, stack)
+            hides = self._hides(name, stack)
             for values, value in ((self.parent, parent), (self.tag, name), (self.end, 0), (self.chars, 0),
                                   (self.link_chars, 0), (self.tags, int(not hidden and not hides)), (self.link_tags, 0)):
                 values.append(value)
             self.hides.append(hides)
+            self.marked.append(not hidden and not hides and self._marks(name, rest))
             stack.append(node)
             hidden += hides
             links += name == "a"
@@ -113,18 +121,49 @@ class Page:
         for node in stack:
             self.end[node] = len(self.tag)
 
-    def _hides(self, name: str, rest: str, stack: list[int]) -> bool:
-        if name in ASIDE:
-            return True
-        if name in ("body", "html", "article", "main"):
-            return False
+    def _hides(self, name: str, stack: list[int]) -> bool:
         if name == "header":
             return not any(self.tag[node] in ("article", "main") for node in stack)
-        if "=" not in rest:
+        return name in ASIDE
+
+    def _marks(self, name: str, rest: str) -> bool:
+        if name == "form":
+            return True
+        if name in ("body", "html", "article", "main", "header") or "=" not in rest:
             return False
         values = " ".join("".join(m.groups("")[1:]) for m in ATTRIBUTE.finditer(rest)).lower()
         return not MARKS.isdisjoint(re.split(r"[\s_-]+", values))
 
+    def _drop_marked(self) -> None:
+        """Empty the marked parts, smallest first, but keep one that holds most of the running text left by then.
+
+        A part beside an article or main element goes too, unless that has under 1 / BESIDE of the part's text.
+        """
+        running = list(map(operator.sub, self.chars, self.link_chars))
+        before = [0, *itertools.accumulate(running)]
+        size = [before[end] - before[i] for i, end in enumerate(self.end)]
+        # Per node: the marked part around it, and whether it is in an article; per part: text of articles directly in it.
+        outer, named, beside = [0] * len(size), [False] * len(size), [0] * len(size)
+        for i in range(1, len(size)):
+            up = self.parent[i]
+            outer[i] = up if self.marked[up] else outer[up]
+            named[i] = named[up] or self.tag[i] in ("article", "main")
+            beside[outer[i]] += running[i] if named[i] and not self.marked[i] else 0
+        left, lost, dropped = before[-1], [0] * len(size), []
+        for i in sorted((i for i, marked in enumerate(self.marked) if marked), key=lambda i: (size[i], -i)):
+            own = size[i] - lost[i]
+            if 2 * own <= left or not named[i] and BESIDE * beside[outer[i]] >= own:
+                left, lost[i] = left - own, size[i]
+                dropped.append(i)
+            lost[outer[i]] += lost[i]
+        gone, stop = [False] * len(size), 0
+        for i in sorted(dropped):
+            for node in range(max(i, stop), self.end[i]):
+                gone[node] = True
+                self.chars[node] = self.tags[node] = self.link_chars[node] = self.link_tags[node] = 0
+            stop = max(stop, self.end[i])
+        self.texts = [text for text in self.texts if not gone[text[0]]]
+
     def main_node(self) -> int:
         """The node whose subtree holds the main text."""
         size = len(self.tag)

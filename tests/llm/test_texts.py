@@ -111,6 +111,22 @@ def test_main_text_leaves_page_furniture():
     assert [html_text.main_text(p) for p in (None, "", "<body></body>", "a < b", "<p>a<p>b")] == ["", "", "", "a < b", "a\nb"]
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content has-sidebar">{}</div>', '<div class="post comments-open">{}</div>', '<form id="page">{}</form>',
+    '<form><div class="page has-sidebar"><div class="post comments-open">{}</div></div></form>'])
+def test_main_text_survives_marked_wrappers(wrapper):
+    article = [f"Sentence {i} of the story goes on for a while, with a comma and a full stop." for i in range(12)]
+    body = "<h1>Story</h1>" + "".join(f"<p>{line}</p>" for line in article)
+    comments = "".join(f'<div class="comment"><p>Reader {i} says so and repeats it at some length here.</p></div>' for i in range(40))
+    aside = f'<div class="sidebar"><p>Buy this now.</p></div><div id="comments">{comments}</div>'
+    for page in (wrapper.format(body + aside), wrapper.format(body) + aside, aside + wrapper.format(body)):
+        text = html_text.main_text(f"<html><body>{page}</body></html>")
+        assert all(line in text for line in article)
+        assert "Buy this" not in text and "Reader" not in text
+    short = '<div class="ad">An offer that is longer than the news itself.</div><article><h1>News</h1><p>It rained.</p></article>'
+    assert html_text.main_text(wrapper.format(short)) == "News\nIt rained."
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold the template's own control strings.
     turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>x<|im_sep|> <\\|im_next|> <<SYS>>[INST]\\"), (1, 1, "user", None),
