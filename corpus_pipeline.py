@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from switchboard.llm.bpe import read_ranks, token_encoder
 from switchboard.llm.decontamination import contaminated_passages
-from switchboard.llm.language import UNKNOWN, fit_language_model, language_of
+from switchboard.llm.language import UNKNOWN, fit_language_model, language_of, with_letter
 from switchboard.llm.near_copies import near_copy_components
 from switchboard.llm.quality import fit_quality_model, quality_score
 from switchboard.llm.stored import stored
@@ -18,9 +18,9 @@ LEAST_QUALITY = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be told; texts without a letter go. Without any named language all stay."""
+    """Documents in a language that can be told; texts without a letter go, also if no language is named."""
     model = fit_language_model(docs)
-    return docs if model is None else docs.where(language_of(model)("text").getField("lang") != UNKNOWN)
+    return docs.where(with_letter("text") if model is None else language_of(model)("text").getField("lang") != UNKNOWN)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

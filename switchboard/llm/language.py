@@ -125,6 +125,11 @@ def has_letter(texts: Texts) -> np.ndarray:
     return known
 
 
+def with_letter(column: str | Column) -> Column:
+    """Column function: whether a text holds a letter of any script."""
+    return text_udf(lambda: lambda texts: pa.array(has_letter(Texts(texts))), "boolean")(column)
+
+
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                        docs_per_language: int = 1000, windows_per_doc: int = 8) -> LanguageModel | None:
     """Train on at most docs_per_language texts of every language, windows spread over each whole text.

@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from switchboard.llm import bpe, chat, html_text, language, quality, repetition, unigram
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -88,6 +89,12 @@ def test_language_on_held_out_texts(spark):
     assert language.fit_language_model(docs.limit(0)) is None
 
 
+def test_texts_without_a_letter_go_without_named_languages(spark):
+    docs = spark.createDataFrame([(1, "12 !", None), (2, "ka", None), (3, None, None), (4, "é 1", None), (5, "", None)],
+                                 "doc_id long, text string, lang string")
+    assert {row.doc_id for row in corpus_pipeline.known_language(spark, docs, "").collect()} == {2, 4}
+
+
 def test_quality_on_held_out_texts(spark):
     draw = random.Random(5)
     rows = [(i, " ".join(draw.choices(["BUY!!", "NOW!!"] if i % 2 else ["calm", "words."], k=draw.randint(5, 60)))) for i in range(400)]
