@@ -1,7 +1,7 @@
-"""WARC archives of crawled pages, written and read as streams of bounded chunks.
+"""WARC archives of crawled pages, written in bounded chunks and read as a stream of them.
 
-A payload over the chunk size becomes several WARC records (the format's segments), so neither writing nor reading
-holds a large record in one piece. The reader returns a table of chunks; each row carries the byte count and digest of
+A payload over the chunk size becomes several WARC records (the format's segments), so reading never holds a large
+record in one piece. Writing holds one whole payload at a time and gives it out in chunks. The reader returns a table of chunks; each row carries the byte count and digest of
 the payload up to and with that chunk, so a payload's last row describes it whole. A page whose payload another page
 has already is written as a revisit of that page.
 """
