@@ -216,7 +216,9 @@ class BytePairEncoder:
         distinct, first, piece = np.unique(span_hashes(texts.data, start, end), return_index=True, return_inverse=True)
         if len(self.hashes) > CACHED_PIECES:
             self.forget()
-        new = ~np.isin(distinct, self.hashes, kind="sort")
+        at = np.searchsorted(self.hashes, distinct)
+        new = np.r_[self.hashes, np.uint64(0)][at] != distinct
+        new |= at == len(self.hashes)
         if new.any():
             data = texts.data.tobytes()
             self.learn(distinct[new], [data[a:b] for a, b in zip(start[first[new]], end[first[new]])])
