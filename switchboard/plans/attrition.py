@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from switchboard.functions.columns import seeded_unit
 from switchboard.operators.encoding import frequency_index
-from switchboard.operators.metrics import overall_metrics, per_class_precision_recall
+from switchboard.operators.metrics import binary_auc, overall_metrics, per_class_precision_recall
 from switchboard.operators.ordering import with_positions
 from switchboard.plans.staff import (
     ATTRITION_CATEGORY_INDEX_SQL,
@@ -36,7 +36,7 @@ from switchboard.plans.staff import (
     attrition_features,
     split_features,
 )
-from switchboard.session import latest_version, mark_complete, new_version, sized_for_fit
+from switchboard.session import latest_version, mark_complete, new_version, sized_for_fit, stored
 
 INDEXED = ["gender_index", "contract_type_index"]
 SLOTS = [*NUMERIC_FEATURES, *CATEGORY_FEATURES]
@@ -193,6 +193,65 @@ def attrition_scores(spark: SparkSession, root: str, learner: str = "forest", re
     raise ValueError(f"unknown learner {learner!r}")
 
 
+# ---------------------------------------------------------------- comparison
+
+COMPARED = ("boosted_trees", "linear_svm", "random_forest")
+
+
+def compared_models(spark: SparkSession, root: str, refit: bool = False) -> tuple[dict[str, PipelineModel], DataFrame]:
+    """The three learners, all fitted on the training rows of the 70/30 split, and the rows with their split."""
+    rows = model_rows(spark, root)
+    train = rows.where("split = 'train'")
+    kinds = {"boosted_trees": ("attrition_boosted_same_split", lambda rows: boosted_pipeline(_bins(rows))),
+             "linear_svm": ("attrition_svm", lambda _: svm_pipeline()),
+             "random_forest": ("attrition_forest", lambda rows: forest_pipeline(_bins(rows)))}
+    return {name: _fit_or_load(spark, root, *kinds[name], train, refit) for name in COMPARED}, rows
+
+
+def comparison_scores(models: dict[str, PipelineModel], test: DataFrame) -> DataFrame:
+    """Every model's leaver score and prediction for every test row: the higher the score, the likelier a leaver."""
+    scored = None
+    for name, model in models.items():
+        out = model.transform(test).select(
+            F.lit(name).alias("model"), "emp_no", "label", vector_to_array("rawPrediction")[0].alias("leaver_score"),
+            F.col("prediction").cast("double").alias("prediction"))
+        scored = out if scored is None else scored.unionByName(out)
+    return scored
+
+
+def compare_scores(scores: DataFrame) -> DataFrame:
+    """Accuracy, precision and recall for leavers, and exact AUC per model, ranked by AUC (ties by name)."""
+    spark, rows = scores.sparkSession, []
+    for (name,) in sorted(scores.select("model").distinct().collect()):
+        own = scores.where(F.col("model") == name)
+        overall = overall_metrics(own, "label", "prediction").first()
+        leavers = per_class_precision_recall(own, "label", "prediction", [0.0]).first()
+        auc = binary_auc(own.withColumn("left", (F.col("label") == 0.0).cast("double")), "left", "leaver_score")
+        rows.append((name, overall["rows"], overall["accuracy"], leavers["precision"], leavers["recall"], auc))
+    rows.sort(key=lambda row: (-row[5], row[0]))
+    return spark.createDataFrame(
+        [(*row, rank) for rank, row in enumerate(rows, 1)],
+        "model string, test_rows bigint, accuracy double, leaver_precision double, leaver_recall double, auc double, model_rank int")
+
+
+def attrition_model_comparison(spark: SparkSession, root: str, refit: bool = False) -> DataFrame:
+    """The three learners measured on the same held-out staff; the best one is saved for ``best_attrition_model``."""
+    models, rows = compared_models(spark, root, refit)
+    result = compare_scores(stored(comparison_scores(models, rows.where("split = 'test'"))))
+    path = new_version(spark, "attrition_best", root)
+    models[result.where("model_rank = 1").first()["model"]].write().save(f"{path}/model")
+    mark_complete(spark, path)
+    return result
+
+
+def best_attrition_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The learner that the newest comparison ranked first."""
+    found = latest_version(spark, "attrition_best", root)
+    if found is None:
+        raise ValueError("no comparison of attrition models has been made on these tables")
+    return PipelineModel.load(f"{found}/model")
+
+
 # ---------------------------------------------------------------- clustering
 
 

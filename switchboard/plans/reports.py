@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from switchboard.plans import attrition, propensity, segments, staff, survey_models, volume
+from switchboard.plans import attrition, lookalikes, propensity, segments, service, staff, staffing, survey_models, volume, workload
 from switchboard.sources.tables import write_table
 
 
@@ -38,6 +38,32 @@ def write_attrition_reports(spark: SparkSession, root: str, out_dir: str) -> Non
     write_table(attrition.attrition_risk_ranking(spark, root), f"{out_dir}/risk_ranking")
 
 
+def write_attrition_comparison(spark: SparkSession, root: str, out_dir: str) -> None:
+    """The three learners' scores on the same held-out staff, and how they compare."""
+    models, rows = attrition.compared_models(spark, root)
+    write_table(attrition.comparison_scores(models, rows.where("split = 'test'")), f"{out_dir}/comparison_scores")
+    write_table(attrition.compare_scores(spark.read.parquet(f"{out_dir}/comparison_scores")), f"{out_dir}/comparison")
+
+
+def write_service_reports(spark: SparkSession, root: str, out_dir: str) -> None:
+    """Service levels, staffing and forecasts per skill, and how far the HR export agrees with the call log."""
+    write_table(service.queue_service_level(spark, root), f"{out_dir}/queue_service_level")
+    write_table(staffing.weekly_staffing_plan(spark, root), f"{out_dir}/staffing_plan")
+    write_table(staffing.skill_week_forecast(spark, root), f"{out_dir}/skill_forecast")
+    write_table(workload.reporting_line_peak_months(spark, root), f"{out_dir}/peak_months")
+    write_table(workload.agent_activity_reconciliation(spark, root), f"{out_dir}/activity_reconciliation")
+    reconciled = spark.read.parquet(f"{out_dir}/activity_reconciliation")
+    write_table(workload.monthly_agreement(reconciled), f"{out_dir}/activity_agreement")
+
+
+def write_lookalike_report(spark: SparkSession, root: str, out_dir: str, subscriber_id: int | None = None, n: int = 20,
+                           weights: dict[str, float] | None = None) -> None:
+    """The customers most like a given one, and each attribute's role, weight and range in the distance."""
+    write_table(lookalikes.lookalike_customers(spark, root, subscriber_id, n, weights), f"{out_dir}/lookalikes")
+    model = lookalikes.customer_distance(propensity.complete_subscribers(spark, root), weights)
+    write_table(lookalikes.distance_roles(spark, model), f"{out_dir}/lookalike_roles")
+
+
 def write_volume_reports(spark: SparkSession, root: str, out_dir: str) -> None:
     """Current call table, hourly series, forecasts with actuals, test errors, learning curve."""
     volume.write_call_log_latest(spark, root, f"{out_dir}/calls_current")

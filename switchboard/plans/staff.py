@@ -216,7 +216,7 @@ _KPI_SQL = (
     "CASE WHEN regexp_full_match(regexp_replace({c}, '[%\\s]', '', 'g'), '-?[0-9]+(\\.[0-9]+)?') "
     "THEN CAST(regexp_replace({c}, '[%\\s]', '', 'g') AS DOUBLE) END"
 )
-_MONTH_SQL = (
+MONTH_COUNT_SQL = (
     "CASE WHEN trim({c}) = '-' THEN 0 WHEN regexp_full_match(trim({c}), '-?[0-9]+') "
     "THEN TRY_CAST(trim({c}) AS INTEGER) END"
 )
@@ -228,7 +228,7 @@ _DOJ_SQL = (
 
 def _parsed_select() -> str:
     kpis = ", ".join(f"{_KPI_SQL.format(c=k)} AS {k}" for k in KPIS)
-    months = ", ".join(f"{_MONTH_SQL.format(c=m)} AS {m}" for m in MONTHS)
+    months = ", ".join(f"{MONTH_COUNT_SQL.format(c=m)} AS {m}" for m in MONTHS)
     return f"{_DOJ_SQL} AS doj, {kpis}, {months}"
 
 
@@ -246,7 +246,7 @@ STAFF_MONTHLY_ACTIVITY_SQL = f"""
 WITH s AS (
   SELECT 'current' AS source, * FROM staff_current UNION ALL SELECT 'past' AS source, * FROM staff_past
 ), p AS (
-  SELECT source, emp_no, {", ".join(f"{_MONTH_SQL.format(c=m)} AS {m}" for m in MONTHS)} FROM s
+  SELECT source, emp_no, {", ".join(f"{MONTH_COUNT_SQL.format(c=m)} AS {m}" for m in MONTHS)} FROM s
 )
 SELECT source, emp_no, {_MONTH_TOTAL} AS monthly_sum, ({_MONTH_ACTIVE})::INTEGER AS active_months,
        CASE WHEN ({_MONTH_ACTIVE}) > 0 THEN ({_MONTH_TOTAL}) / ({_MONTH_ACTIVE}) END AS monthly_avg

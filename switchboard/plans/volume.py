@@ -25,7 +25,7 @@ from switchboard.operators.timeseries import (
     sliding_windows,
     zero_filled_series,
 )
-from switchboard.session import latest_version, mark_complete, new_version, sized_for_fit
+from switchboard.session import latest_version, mark_complete, new_version, sized_for_fit, stored
 from switchboard.sources.tables import CALLS_SCHEMA, read_calls, read_table, write_table
 
 CALL_COLUMNS = [f.name for f in CALLS_SCHEMA.fields]
@@ -83,26 +83,20 @@ def hourly_call_volume(spark: SparkSession, root: str) -> DataFrame:
 def hourly_call_volume_by_skill(spark: SparkSession, root: str) -> DataFrame:
     """Calls per routing skill and hour, every skill over the whole span, empty hours as 0.
 
-    Skills are the skills table plus any other skill_id seen in calls. The hour
-    grid is generated per skill from literal bounds, then joined with the counts.
+    Skills are the skills table plus any other skill_id seen in calls. The counts are stored, so that the call log is
+    read once; the hour grid is generated per skill from literal bounds and joined with them.
     """
     latest = latest_values(read_calls(spark, root), ["skill_id", "call_start"])
-    bounds = hour_bounds(latest, "call_start")
-    skills = read_table(spark, root, "skills").select("skill_id", "skill_name")
-    seen = latest.select("skill_id").distinct()
-    all_skills = skills.join(seen, "skill_id", "full")
+    counts = stored(hourly_counts(latest, "call_start", ["skill_id"]))
+    bounds = hour_bounds(counts, "hour_start")
     if bounds is None:
         return spark.createDataFrame([], "skill_id int, skill_name string, hour_start timestamp, calls bigint")
-    first, last = bounds
-    n = (last - first) // MICROS_PER_HOUR + 1
-    grid = all_skills.select(
-        "skill_id", "skill_name",
-        F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("i"),
-    ).select(
+    skills = read_table(spark, root, "skills").select("skill_id", "skill_name")
+    every = skills.join(counts.select("skill_id").distinct(), "skill_id", "full")
+    hours = F.sequence(F.lit(0), F.lit((bounds[1] - bounds[0]) // MICROS_PER_HOUR))
+    grid = every.select("skill_id", "skill_name", F.explode(hours).alias("i")).select(
         "skill_id", "skill_name",
-        F.timestamp_micros(F.lit(first) + F.col("i") * F.lit(MICROS_PER_HOUR)).alias("hour_start"),
-    )
-    counts = hourly_counts(latest, "call_start", ["skill_id"])
+        F.timestamp_micros(F.lit(bounds[0]) + F.col("i") * F.lit(MICROS_PER_HOUR)).alias("hour_start"))
     return grid.join(counts, ["skill_id", "hour_start"], "left").select(
         "skill_id", "skill_name", "hour_start",
         F.coalesce(F.col("calls"), F.lit(0)).cast("bigint").alias("calls"),

@@ -87,3 +87,15 @@ def test_risk_ranking_quality(spark):
     pdf = ranked.where("label = 1.0").toPandas().sort_values("risk_rank")
     assert pdf.risk_rank.to_list() == list(range(1, len(pdf) + 1))
     assert pdf.risk.is_monotonic_decreasing
+
+
+def test_compared_scores_match_brute_force(spark):
+    leavers, current = [0.9, 0.5, 0.5, 0.1], [0.5, 0.2, 0.1, 0.05, 0.7]
+    scored = [(0.0, s) for s in leavers] + [(1.0, s) for s in current]
+    rows = [(name, label, sign * score, 0.0 if score > limit else 1.0)
+            for name, sign, limit in (("b", 1, 0.4), ("a", 1, 9), ("c", -1, 0.4)) for label, score in scored]
+    table = attrition.compare_scores(spark.createDataFrame(rows, "model string, label double, leaver_score double, prediction double"))
+    auc = sum((a > b) + (a == b) / 2 for a in leavers for b in current) / len(leavers) / len(current)
+    found = [tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in table.orderBy("model_rank").collect()]
+    assert found == [("a", 9, round(5 / 9, 9), 0.0, 0.0, round(auc, 9), 1), ("b", 9, round(6 / 9, 9), 0.6, 0.75, round(auc, 9), 2),
+                     ("c", 9, round(6 / 9, 9), 0.6, 0.75, round(1 - auc, 9), 3)]

@@ -6,12 +6,14 @@ import datetime as dt
 
 import pytest
 
+from switchboard.operators.quantiles import exact_quantile
 from switchboard.plans import service
 from tests.conftest import assert_same_rows, duck_query, table_root
 
 CASES = [
     (service.first_contact_resolution, service.FIRST_CONTACT_RESOLUTION_SQL),
     (service.agent_monthly_handled_calls, service.AGENT_MONTHLY_HANDLED_CALLS_SQL),
+    (service.queue_service_level, service.QUEUE_SERVICE_LEVEL_SQL),
 ]
 
 
@@ -34,3 +36,13 @@ def test_repeat_across_bucket_edge(spark):
     df = spark.createDataFrame(rows, "call_id long, subscriber_id long, call_start timestamp")
     got = {r.call_id: r.repeated for r in service.with_repeat_flag(df, 168).collect()}
     assert got == {1: True, 2: False, 3: False, 4: True, 5: False}
+
+
+@pytest.mark.parametrize("share", [0.0001, 0.5, 0.7, 0.9, 1.0])
+def test_exact_quantile_matches_brute_force(spark, share):
+    values = {"a": [0.0] * 50 + [0.5, 0.25, -3.5], "b": [float(i % 37) + i / 1000 for i in range(100)], "c": [7.0], "d": [None]}
+    rows = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k string, v double").repartition(4)
+    found = {r.k: r.q for r in exact_quantile(rows, ["k"], "v", share, "q").collect()}
+    expected = {k: min(v for v in vs if sum(w <= v for w in vs) * 10000 >= round(share * 10000) * len(vs))
+                for k, vs in values.items() if vs != [None]}
+    assert found == expected
