@@ -125,7 +125,7 @@ def propensity_scaled_features(spark: SparkSession, root: str, fraction: float =
 
 def propensity_training_shuffle(spark: SparkSession, root: str, seed: int = 1) -> DataFrame:
     """Training customers in a repeatable seeded random order (positions 1..n)."""
-    train = with_split(complete_subscribers(spark, root)).where(F.col("split") == "train")
+    train = with_split(complete_subscribers(spark, root).select(KEY, "called")).where(F.col("split") == "train")
     return seeded_order(train.select(KEY), KEY, seed).select(KEY, "position")
 
 

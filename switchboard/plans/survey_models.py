@@ -54,24 +54,35 @@ def with_category_text(df: DataFrame) -> DataFrame:
     return df.select("*", *[state_text(c).alias(f"{c}_text") for c in SURVEY_STATES])
 
 
-def model_rows(spark: SparkSession, root: str, numeric: list[str], label: str | None) -> DataFrame:
-    """Clean responses with every numeric input present (and ``label``), with the time-ordered split."""
+def model_rows(spark: SparkSession, root: str, numeric: list[str], label: str | None,
+               columns: list[str] | None = None) -> DataFrame:
+    """Clean responses with every numeric input present (and ``label``), with the time-ordered split.
+
+    ``columns`` are those to keep beside the split (default: all); numbering the rows writes no others.
+    """
     clean = survey_ingest_clean(spark, root)
     keep = F.lit(True)
     for c in numeric:
         keep = keep & F.col(c).isNotNull()
     if label:
         keep = keep & F.col(label).isNotNull()
-    return with_category_text(ordered_by_time(clean.where(keep)))
+    rows = clean.where(keep)
+    if columns is not None:
+        return ordered_by_time(rows.select("survey_ts", KEY, *columns))
+    return with_category_text(ordered_by_time(rows))
+
 
+def category_encoders(categories: list[str]) -> tuple[list, list[str]]:
+    """Indexing and one-hot stages, and the names of the vectors they make.
 
-def _encoders(categories: list[str]) -> tuple[list, list[str]]:
+    Null and unseen values share the indexers' spare last index; the encoder drops it, so they are 0 in every dummy.
+    """
     text = [_text_name(c) for c in categories]
     idx = [f"{c}__idx" for c in categories]
     hot = [f"{c}__hot" for c in categories]
     return [
         StringIndexer(inputCols=text, outputCols=idx, handleInvalid="keep"),
-        OneHotEncoder(inputCols=idx, outputCols=hot, dropLast=False, handleInvalid="keep"),
+        OneHotEncoder(inputCols=idx, outputCols=hot, dropLast=True, handleInvalid="error"),
     ], hot
 
 
@@ -95,7 +106,7 @@ def train_score_model(spark: SparkSession, root: str, refit: bool = False) -> st
     train = sized_for_fit(rows.where("split = 'train'").withColumn("score_d", F.col("score").cast("double"))).persist()
     try:
         stats = min_max_stats(train, [*NUMERIC_80, "score_d"])
-        encoders, hot = _encoders(ONE_HOT_COLUMNS)
+        encoders, hot = category_encoders(ONE_HOT_COLUMNS)
         pipe = Pipeline(stages=[
             *encoders,
             min_max_stage(stats),
@@ -157,7 +168,7 @@ def _class_probabilities(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def _classifier_pipeline(categories: list[str], numeric: list[str], scaler, label: str,
                          penalty: float) -> Pipeline:
-    encoders, hot = _encoders(categories)
+    encoders, hot = category_encoders(categories)
     suffix = "_scaled" if scaler.getStatement().find("_scaled`") >= 0 else "_z"
     return Pipeline(stages=[
         *encoders,
@@ -230,9 +241,9 @@ def stored_sentiment_classifier(spark: SparkSession, root: str, refit: bool = Fa
                       "prob_negative", "prob_natural", "prob_positive")
 
 
-def balanced_rows(spark: SparkSession, root: str) -> DataFrame:
+def balanced_rows(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """Rows of the rebalanced classifier before rebalancing, with the time-ordered split."""
-    return model_rows(spark, root, NUMERIC_79, "sentiment")
+    return model_rows(spark, root, NUMERIC_79, "sentiment", columns)
 
 
 def rebalanced_training(train: DataFrame, seed: int = REBALANCE_SEED) -> DataFrame:
@@ -242,8 +253,8 @@ def rebalanced_training(train: DataFrame, seed: int = REBALANCE_SEED) -> DataFra
 
 def sentiment_rebalance(spark: SparkSession, root: str, seed: int = REBALANCE_SEED) -> DataFrame:
     """Rebalanced training rows: response and sentiment per drawn or kept row."""
-    train = balanced_rows(spark, root).where("split = 'train'")
-    return rebalanced_training(train, seed).select(KEY, "sentiment")
+    train = balanced_rows(spark, root, ["sentiment"]).where("split = 'train'")
+    return rebalanced_training(train.select(KEY, "sentiment"), seed).select(KEY, "sentiment")
 
 
 def _fit_candidates(train: DataFrame, penalties: list[float]) -> list[PipelineModel]:
@@ -332,7 +343,7 @@ def sentiment_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_prior_cross_entropy(spark: SparkSession, root: str) -> DataFrame:
     """Cross-entropy on test rows of predicting the training class shares for every row."""
-    rows = balanced_rows(spark, root)
+    rows = balanced_rows(spark, root, ["sentiment"])
     shares = class_ranks(rows.where("split = 'train'"), "sentiment")
     total = sum(n for _, n in shares)
     prior = F.create_map(*[x for c, n in shares for x in (F.lit(c), F.lit(n / total))])

@@ -199,7 +199,8 @@ def ordered_by_time(df: DataFrame, fraction: float = 0.8) -> DataFrame:
 
 def survey_ordered_split(spark: SparkSession, root: str, fraction: float = 0.8) -> DataFrame:
     """Clean responses split in time order: the first 80% train, the rest test."""
-    return ordered_by_time(survey_ingest_clean(spark, root), fraction).select("response_id", "survey_ts", "split")
+    rows = survey_ingest_clean(spark, root).select("response_id", "survey_ts")
+    return ordered_by_time(rows, fraction).select("response_id", "survey_ts", "split")
 
 
 def survey_exact_resample(spark: SparkSession, root: str, n: int | None = None, seed: int = 123) -> DataFrame:

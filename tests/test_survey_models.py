@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from switchboard.plans import survey_models
@@ -29,6 +30,18 @@ def test_stored_classifier_beats_majority(spark):
     assert sums.agg(F.max(F.abs(F.col("s") - 1))).first()[0] < 1e-9
 
 
+def test_null_and_unseen_categories_are_zero_in_every_dummy(spark):
+    stages, (hot,) = survey_models.category_encoders(["gender"])
+    train = spark.createDataFrame([("M",), ("F",), ("M",), (None,)], "gender string")
+    encoded = Pipeline(stages=stages).fit(train).transform(spark.createDataFrame([("M",), ("F",), (None,), ("X",)], "gender string"))
+    assert {r.gender: r[hot].toArray().tolist() for r in encoded.collect()} == {"M": [1, 0], "F": [0, 1], None: [0, 0], "X": [0, 0]}
+
+
+def test_only_needed_columns_are_numbered(spark):
+    rows = survey_models.balanced_rows(spark, ROOT, ["sentiment"])
+    assert set(rows.columns) == {"survey_ts", "response_id", "sentiment", "position", "split"}
+
+
 def test_rebalance_laws(spark):
     train = survey_models.balanced_rows(spark, ROOT).where("split = 'train'")
     sizes = {r.sentiment: r["count"] for r in train.groupBy("sentiment").count().collect()}
