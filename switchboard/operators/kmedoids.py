@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from switchboard.operators.gower import GowerModel, distances_to
 
 TIE_TOLERANCE = 1e-9
+BROADCAST_COSTS = 200_000
+COUNTS, VALUES = "decimal(12,0)", "decimal(24,9)"  # up to 10^12 members, values with nine decimals
 MIN_BUCKETS = 8
 ROWS_PER_BUCKET = 1_000_000
 
@@ -88,13 +90,14 @@ def _with_ranges(counted: DataFrame, bounds: dict[str, list[float]]) -> DataFram
     return result
 
 
-def _numeric_contributions(assigned: DataFrame, model: GowerModel, bounds: dict[str, list[float]]) -> DataFrame:
-    """(cluster, feature, vkey, contrib) for every numeric feature in one pass.
+def _numeric_costs(assigned: DataFrame, model: GowerModel, bounds: dict[str, list[float]]) -> DataFrame:
+    """(cluster, feature, v, cost) for every numeric feature in one pass.
 
-    contrib is the sum over the cluster's members of |v - y| divided by the
+    cost is the sum over the cluster's members of |v - y| divided by the
     feature's range. Values are counted per (cluster, feature, value); running
     counts and sums come from a window per (cluster, feature, value range),
-    shifted by the totals of the ranges before it.
+    shifted by the totals of the ranges before it. Sums are decimals, so they do
+    not depend on the order in which tasks add them up.
     """
     values = assigned.select(
         "cluster",
@@ -102,105 +105,106 @@ def _numeric_contributions(assigned: DataFrame, model: GowerModel, bounds: dict[
             F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in model.numeric
         ])).alias("p"),
     ).select("cluster", "p.feature", "p.v")
-    counted = values.groupBy("cluster", "feature", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    counted = _with_ranges(counted, bounds)
-    per_bucket = counted.groupBy("cluster", "feature", "b").agg(
-        F.sum("cnt").alias("bc"), F.sum(F.col("cnt") * F.col("v")).alias("bs")
-    )
+    counted = values.groupBy("cluster", "feature", "v").agg(F.count(F.lit(1)).cast(COUNTS).alias("cnt"))
+    counted = _with_ranges(counted, bounds).withColumn("exact", F.col("v").cast(VALUES))
+    counted = counted.withColumn("times", F.col("cnt") * F.col("exact"))
+    per_bucket = counted.groupBy("cluster", "feature", "b").agg(F.sum("cnt").alias("bc"), F.sum("times").alias("bs"))
     group = Window.partitionBy("cluster", "feature")
     before = group.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         "cluster", "feature", "b",
         F.coalesce(F.sum("bc").over(before), F.lit(0)).alias("oc"),
-        F.coalesce(F.sum("bs").over(before), F.lit(0.0)).alias("os"),
+        F.coalesce(F.sum("bs").over(before), F.lit(0)).alias("os"),
         F.sum("bc").over(group).alias("n"),
         F.sum("bs").over(group).alias("total"),
     )
     upto = Window.partitionBy("cluster", "feature", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     running = counted.select(
-        "cluster", "feature", "b", "v",
-        F.sum("cnt").over(upto).alias("rc"),
-        F.sum(F.col("cnt") * F.col("v")).over(upto).alias("rs"),
+        "cluster", "feature", "b", "v", "exact",
+        F.sum("cnt").over(upto).alias("rc"), F.sum("times").over(upto).alias("rs"),
     ).join(offsets, ["cluster", "feature", "b"])
-    c_le = F.col("oc") + F.col("rc")
-    p_le = F.col("os") + F.col("rs")
-    summed = F.col("v") * (2 * c_le - F.col("n")) + F.col("total") - 2 * p_le
+    beyond = (2 * (F.col("oc") + F.col("rc")) - F.col("n")).cast(COUNTS)
+    summed = F.col("exact") * beyond + F.col("total") - 2 * (F.col("os") + F.col("rs"))
     ranges = F.create_map(*[x for c in model.numeric for x in (F.lit(c), F.lit(float(model.ranges.get(c, 0.0))))])
-    rng = F.element_at(ranges, F.col("feature"))
-    return running.select(
-        "cluster", "feature", F.col("v").cast("string").alias("vkey"),
-        F.when(rng > 0, summed / rng).otherwise(F.lit(0.0)).alias("contrib"),
-    )
+    width = F.element_at(ranges, F.col("feature"))
+    return running.select("cluster", "feature", "v",
+                          F.when(width > 0, summed.cast("double") / width).otherwise(F.lit(0.0)).alias("cost"))
+
+
+def _category_costs(assigned: DataFrame, model: GowerModel) -> DataFrame:
+    """(cluster, feature, v, cost): the members of the cluster whose value of the feature is not v."""
+    values = assigned.select("cluster", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("v")) for c in model.categorical
+    ])).alias("p")).select("cluster", "p.*")
+    same = values.groupBy("cluster", "feature", "v").agg(F.count(F.lit(1)).alias("same"))
+    members = F.sum("same").over(Window.partitionBy("cluster", "feature"))
+    return same.select("cluster", "feature", "v", (members - F.col("same")).cast("double").alias("cost"))
+
 
+def few_valued(df: DataFrame, model: GowerModel, k: int) -> list[str]:
+    """Features whose costs, one per value in each of ``k`` clusters, are few enough to be sent to every task."""
+    counts = df.agg(*[F.approx_count_distinct(c).alias(c) for c in model.features]).first()
+    return [c for c in model.features if counts[c] * k <= BROADCAST_COSTS]
 
-def member_costs(assigned: DataFrame, key: str, model: GowerModel,
-                 bounds: dict[str, list[float]]) -> DataFrame:
-    """(key, cluster, cost): each member's summed Gower distance to its cluster's members."""
+
+def member_costs(assigned: DataFrame, key: str, model: GowerModel, bounds: dict[str, list[float]], few: list[str]) -> DataFrame:
+    """(key, cluster, cost): each member's summed Gower distance to its cluster's members.
+
+    Each feature looks its value up in a table of costs per cluster and value. Those of the features ``few`` are sent to
+    every task, so that a common value such as a gender is never a shuffle key. Of other features most rows have values
+    of their own, and Spark splits what is left of skew.
+    """
     parts = []
     if model.numeric:
-        parts.append(_numeric_contributions(assigned, model, bounds))
+        parts.append(_numeric_costs(assigned, model, bounds).withColumn("v", F.col("v").cast("string")))
     if model.categorical:
-        sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-        cats = assigned.select(
-            "cluster",
-            F.explode(F.array(*[
-                F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("vkey")) for c in model.categorical
-            ])).alias("p"),
-        ).select("cluster", "p.feature", "p.vkey")
-        same = cats.groupBy("cluster", "feature", "vkey").agg(F.count(F.lit(1)).alias("same"))
-        parts.append(same.join(F.broadcast(sizes), "cluster").select(
-            "cluster", "feature", "vkey", (F.col("n") - F.col("same")).cast("double").alias("contrib")
-        ))
-    contrib = reduce(DataFrame.unionByName, parts)
+        parts.append(_category_costs(assigned, model))
+    costs = reduce(DataFrame.unionByName, parts)
+    value = {c: F.col(c).cast("double").cast("string") if c in model.numeric else F.col(c) for c in model.features}
     weights = F.create_map(*[x for c in model.features for x in (F.lit(c), F.lit(model.weight(c)))])
-    keyed = assigned.select(
-        key, "cluster",
-        F.explode(F.array(*[
-            F.struct(
-                F.lit(c).alias("feature"),
-                (F.col(c).cast("double").cast("string") if c in model.numeric else F.col(c)).alias("vkey"),
-            )
-            for c in model.features
-        ])).alias("f"),
-    ).select(key, "cluster", "f.feature", "f.vkey")
-    joined = keyed.join(contrib, ["cluster", "feature", "vkey"])
-    return joined.groupBy(key, "cluster").agg(
-        (F.sum(F.col("contrib") * F.element_at(weights, F.col("feature"))) / F.lit(model.total_weight)).alias("cost")
-    )
+    summed = []
+    for features in (few, [c for c in model.features if c not in few]):
+        if features:
+            pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), value[c].alias("v")) for c in features]))
+            own = costs.where(F.col("feature").isin(features))
+            rows = assigned.select(key, "cluster", pairs.alias("f")).select(key, "cluster", "f.*")
+            summed.append(rows.join(F.broadcast(own) if features is few else own, ["cluster", "feature", "v"]))
+    share = F.col("cost") * F.element_at(weights, F.col("feature")) / F.lit(model.total_weight)
+    return reduce(DataFrame.unionByName, summed).groupBy(key, "cluster").agg(F.sum(share).alias("cost"))
 
 
 def update_medoids(df: DataFrame, key: str, model: GowerModel, medoids: list[dict],
-                   bounds: dict[str, list[float]]) -> list[dict]:
+                   bounds: dict[str, list[float]], few: list[str] | None = None) -> list[dict]:
     """One round: assign, then move each medoid to its most central member.
 
     Returns, per cluster in list order: cluster, old_medoid, new_medoid, members,
     cost and the new medoid's feature values. Costs within ``TIE_TOLERANCE`` of
-    the cluster minimum are tied, and the smallest id among them wins.
+    the cluster minimum are tied, and the smallest id among them wins. Of medoids
+    that are equal in every feature the first takes all members; the others keep
+    their place with no members.
     """
     assigned = assign(df, key, model, medoids).select(key, "cluster", *model.features).persist()
-    costs = member_costs(assigned, key, model, bounds).persist()
+    few = few_valued(assigned, model, len(medoids)) if few is None else few
+    costs = member_costs(assigned, key, model, bounds, few).persist()
     try:
         lowest = costs.groupBy("cluster").agg(F.min("cost").alias("low"), F.count(F.lit(1)).alias("members"))
-        chosen = (
+        rows = (
             costs.join(F.broadcast(lowest), "cluster")
             .where(F.col("cost") <= F.col("low") + F.lit(TIE_TOLERANCE))
             .groupBy("cluster", "members")
-            .agg(F.min(key).alias("new_medoid"), F.min_by("cost", key).alias("cost"))
+            .agg(F.min(F.struct(key, "cost")).alias("best"))
+            .select("cluster", "members", "best.*").join(assigned.drop("cluster"), key).collect()
         )
-        rows = chosen.join(assigned.select(F.col(key).alias("new_medoid"), *model.features), "new_medoid").collect()
     finally:
         costs.unpersist()
         assigned.unpersist()
-    by_cluster = {r["cluster"]: r.asDict() for r in rows}
+    by_cluster = {r["cluster"]: r for r in rows}
     out = []
     for j, m in enumerate(medoids):
-        r = by_cluster.get(j)
-        if r is None:  # a medoid always belongs to its own cluster, so this cluster is never empty
-            raise RuntimeError(f"cluster {j} lost its medoid")
-        new = {c: r[c] for c in model.features}
-        new[key] = r["new_medoid"]
-        out.append({"cluster": j, "old_medoid": m[key], "new_medoid": r["new_medoid"],
-                    "members": r["members"], "cost": r["cost"], "point": new})
+        found = by_cluster.get(j)
+        best = found.asDict() if found else {**m, "cost": 0.0}
+        out.append({"cluster": j, "old_medoid": m[key], "new_medoid": best[key], "members": found["members"] if found else 0,
+                    "cost": best["cost"], "point": {c: best[c] for c in [key, *model.features]}})
     return out
 
 
@@ -216,10 +220,10 @@ def kmedoids(df: DataFrame, key: str, model: GowerModel, k: int, seed: int,
     data = df.select(key, *model.features).persist()
     try:
         medoids = seed_medoids(data, key, model, k, seed)
-        bounds = value_bounds(data, model)
+        bounds, few = value_bounds(data, model), few_valued(data, model, k)
         rounds = 0
         for rounds in range(1, max_rounds + 1):
-            step = update_medoids(data, key, model, medoids, bounds)
+            step = update_medoids(data, key, model, medoids, bounds, few)
             new = [s["point"] for s in step]
             if [m[key] for m in new] == [m[key] for m in medoids]:
                 break

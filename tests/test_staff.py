@@ -92,3 +92,13 @@ def test_tenure_uses_as_of(spark):
     feats = staff.attrition_features(spark, ROOT, as_of=dt.date(2030, 1, 1))
     row = feats.select((F.datediff(F.lit("2030-01-01").cast("date"), "doj") / 365.0 - F.col("tenure_years")).alias("d")).agg(F.max(F.abs("d"))).first()[0]
     assert row < 1e-12
+
+
+def test_split_counts_add_up_to_the_split_rows(spark):
+    root = table_root("sf0.01")
+    split = staff.attrition_random_split(spark, root).toPandas()
+    counts = {(r.split, r.label): r.rows for r in staff.attrition_split_class_counts(spark, root).collect()}
+    assert counts == split.groupby(["split", "label"]).size().to_dict()
+    assert sum(counts.values()) == staff.attrition_features(spark, root).count()
+    share = sum(n for (part, _), n in counts.items() if part == "train") / len(split)
+    assert abs(share - 0.7) < 4 * (0.21 / len(split)) ** 0.5
