@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchboard.llm.stored import stored
 
 
+def spanning_forest(links: DataFrame) -> DataFrame:
+    """Links (a, b) that hold the same components together, without those that close a circle within a task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[int, int] = {}
+
+        def top(node: int) -> int:
+            while (up := above.setdefault(node, node)) != node:
+                above[node] = node = above[up]
+            return node
+
+        for batch in batches:
+            joins = []
+            for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                a, b = top(a), top(b)
+                joins.append(a != b)
+                above[max(a, b)] = min(a, b)
+            yield batch.filter(pa.array(joins, pa.bool_()))
+
+    return links.select("a", "b").mapInArrow(run, "a long, b long")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, label) for every node of the links (a, b); label is the smallest node of its component.
 

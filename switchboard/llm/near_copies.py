@@ -2,7 +2,8 @@
 
 1. Every text becomes a set of shingle hashes. Texts with equal sets form one class, and only classes are compared.
 2. Sets of similarity t share one of their first (1 - t) n + 1 shingles in any common order. Rare shingles come first,
-   so a passage that many documents hold rarely decides. Classes that share such a shingle form a block.
+   so a passage that many documents hold rarely decides. Classes that share such a shingle form a block, cut where
+   their sizes differ too much for similar sets.
 3. Shingles are hashed into groups, and a class's counts per group are a point. The sum of the smaller counts bounds
    the overlap of two sets. An R-tree over the points of a block finds the pairs that this bound allows. Points have
    a coordinate per GROUP_SIZE shingles, as few large groups would bound nothing; the tree sees them folded to LEAST.
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.llm.batches import Texts, map_texts, slices
-from switchboard.llm.components import connected_components
+from switchboard.llm.components import connected_components, spanning_forest
 from switchboard.llm.stored import stored
 from switchboard.llm.words import mixed, ngram_hashes, split_words
 
@@ -169,32 +170,35 @@ def shared_blocks(docs: DataFrame, text_col: str, percent: int, common: list[tup
                 order = np.argsort(owner, kind="stable")
                 edges = np.searchsorted(owner[order], np.arange(ranges + 1))
                 shingle, klass = shingle[order].astype(np.uint32), classes[rows[at]][order]
+                size = np.diff(borders)[rows[at]][order].astype(np.uint32)
                 full = np.flatnonzero(np.diff(edges))
                 pack = lambda a: pa.array([a[edges[i]:edges[i + 1]].tobytes() for i in full], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(full), pack(shingle), pack(klass)],
-                                                 names=["part", "shingles", "classes"])
+                yield pa.RecordBatch.from_arrays([pa.array(full), pack(shingle), pack(klass), pack(size)],
+                                                 names=["part", "shingles", "classes", "sizes"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed: dict[int, list] = {}
         for batch in batches:
-            for part, shingles, classes in zip(*batch.columns):
-                packed.setdefault(part.as_py(), []).append((shingles.as_py(), classes.as_py()))
+            for part, *arrays in zip(*batch.columns):
+                packed.setdefault(part.as_py(), []).append([array.as_py() for array in arrays])
         while packed:
             _, pairs = packed.popitem()
-            shingle = np.frombuffer(b"".join(p[0] for p in pairs), np.uint32)
-            klass = np.frombuffer(b"".join(p[1] for p in pairs), np.int64)
+            shingle, klass, size = (np.frombuffer(b"".join(p[i] for p in pairs), kind)
+                                    for i, kind in enumerate((np.uint32, np.int64, np.uint32)))
             order = np.argsort(shingle, kind="stable")
-            shingle, klass = shingle[order], klass[order]
+            shingle, klass, size = shingle[order], klass[order], size[order]
             twin = np.zeros(len(shingle) + 1, dtype=bool)
             twin[1:-1] = shingle[1:] == shingle[:-1]
             keep = twin[1:] | twin[:-1]
-            shingle, klass = shingle[keep], klass[keep]
-            order = np.lexsort((klass, shingle))
-            shingle, klass = shingle[order], klass[order]
+            shingle, klass, size = shingle[keep], klass[keep], size[keep].astype(np.int64)
+            order = np.lexsort((klass, size, shingle))
+            shingle, klass, size = shingle[order], klass[order], size[order]
             fresh = np.ones(len(klass), dtype=bool)
             fresh[1:] = (shingle[1:] != shingle[:-1]) | (klass[1:] != klass[:-1])
-            shingle, klass = shingle[fresh], klass[fresh]
-            start = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]]) if len(shingle) else np.empty(0, np.int64)
+            shingle, klass, size = shingle[fresh], klass[fresh], size[fresh]
+            # Sets cannot be similar across a gap in their sizes.
+            near = (shingle[1:] == shingle[:-1]) & (100 * size[:-1] >= percent * size[1:])
+            start = np.flatnonzero(np.r_[True, ~near]) if len(shingle) else np.empty(0, np.int64)
             borders = np.r_[start, len(shingle)]
             block = mixed(sums_between(mixed(klass.view(np.uint64)), borders))
             _, first = np.unique(block, return_index=True)
@@ -205,7 +209,7 @@ def shared_blocks(docs: DataFrame, text_col: str, percent: int, common: list[tup
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(block, np.diff(borders))[member].view(np.int64)),
                                               pa.array(klass[member])], names=["block", "class"])
 
-    packed = docs.select(text_col).mapInArrow(cut, "part long, shingles binary, classes binary")
+    packed = docs.select(text_col).mapInArrow(cut, "part long, shingles binary, classes binary, sizes binary")
     return packed.repartition(ranges, "part").mapInArrow(meet, "block long, class long").distinct()
 
 
@@ -452,7 +456,7 @@ def near_copy_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def verified(pairs: DataFrame) -> DataFrame:
         named = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(points, "class")
         sets = class_sets(docs, id_col, text_col, named.select(F.xxhash64("id").alias("key")))
-        return stored(verified_links(pairs, stored(sets), percent))
+        return stored(spanning_forest(verified_links(pairs, stored(sets), percent)))
 
     pairs = stored(candidate_pairs(leader_cells(blocks).join(points, "class"), percent, leaders_only=True))
     links = verified(pairs)

@@ -8,7 +8,7 @@ import uuid
 
 import pytest
 
-from switchboard.llm import decontamination, near_copies, warc
+from switchboard.llm import components, decontamination, near_copies, warc
 
 
 def shingles(text):
@@ -50,6 +50,15 @@ def test_near_copy_groups_match_brute_force(spark, monkeypatch, cell):
     assert near_copies.near_copy_components(docs.limit(0)).count() == 0
 
 
+def test_spanning_forest_keeps_components_and_no_circle(spark):
+    draw = random.Random(4)
+    links = [(draw.randrange(40) + 100 * g, draw.randrange(40) + 100 * g) for g in range(5) for _ in range(400)]
+    table = spark.createDataFrame(links, "a long, b long").coalesce(1)
+    forest = components.spanning_forest(table)
+    assert forest.count() == 5 * 39
+    assert sorted(components.connected_components(forest).collect()) == sorted(components.connected_components(table).collect())
+
+
 def test_large_blocks_are_compared_in_small_cells(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "CELL", 50)
     monkeypatch.setattr(near_copies, "SHARED", 10)
