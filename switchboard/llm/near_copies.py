@@ -383,8 +383,8 @@ def candidate_pairs(cells: DataFrame, percent: int, leaders_only: bool) -> DataF
             if batch is not None:
                 held.append(batch.slice(max(stop, 0)))
 
-    columns = ("cell", "side", "block", "class", "size", "counts", "first_blocks", "label")
-    return cells.select(*columns).repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long").distinct()
+    earlier = F.filter("first_blocks", lambda block: block < F.col("block")).alias("first_blocks")
+    return cells.select("cell", "side", "block", "class", "size", "counts", earlier, "label").repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long").distinct()
 
 
 def wanted_texts(keys: DataFrame) -> np.ndarray:
