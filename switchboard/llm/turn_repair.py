@@ -185,10 +185,9 @@ def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     Conversations without rows in turns have no faults and an empty repair.
     """
     lines = F.array_join(F.transform("repaired", lambda turn: F.concat(turn.role, F.lit(":"), turn.text)), "\n")
-    found = repair_conversations(turns).withColumn("lines", lines).withColumn("known", F.col("conv_id"))
     counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
-    all_ = conversations.select("conv_id").distinct().join(
-        found.withColumnRenamed("conv_id", "__id"), F.col("conv_id").eqNullSafe(F.col("__id")), "left")
-    return all_.select("conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
-                       F.coalesce("audit", F.lit("")).alias("audit"),
-                       F.sha2(F.coalesce("lines", F.lit("")), 256).alias("repaired_sha256"))
+    found = repair_conversations(turns).select(F.col("conv_id").alias("found_id"), *counts, "audit", F.sha2(lines, 256).alias("digest"))
+    every = conversations.select("conv_id").distinct()
+    return every.join(found, every.conv_id.eqNullSafe(found.found_id), "left").select(
+        "conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
