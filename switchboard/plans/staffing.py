@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchboard.functions.columns import MICROS_PER_HOUR
@@ -82,7 +82,40 @@ def skill_week_forecast(spark: SparkSession, root: str) -> DataFrame:
         F.col("calls").cast("bigint").alias("actual"), "predicted")
 
 
-# Expected inputs of the staffing plan as DuckDB SQL over views named like the tables.
+def call_surge_incidents(spark: SparkSession, root: str, z: float = 5.0) -> DataFrame:
+    """Runs of hours in which a skill got far more calls than usual, with their calls and peak.
+
+    Usual is the median of the same hour of the week in all other weeks. An hour is a surge if its calls exceed that by
+    ``z`` times its square root (of 1 at least), as the spread of calls grows with the root of their number.
+    """
+    hour = (F.unix_micros("hour_start") / F.lit(MICROS_PER_HOUR)).cast("bigint")
+    series = hourly_call_volume_by_skill(spark, root).select("skill_id", "calls", hour.alias("at"))
+    slots = series.groupBy("skill_id", F.pmod("at", F.lit(WEEK)).alias("slot")).agg(
+        F.sort_array(F.collect_list("calls")).alias("weeks"), F.collect_list(F.struct("at", "calls")).alias("hours"))
+    hours = slots.where(F.size("weeks") > 1).select("skill_id", "weeks", F.explode("hours").alias("h")).select("skill_id", "weeks", "h.*")
+    # The median without an hour's own week: what stands behind its place in the sorted weeks moves up by one.
+    own, others = F.array_position("weeks", F.col("calls")), F.size("weeks") - 1
+
+    def other(place: Column) -> Column:
+        return F.get("weeks", (place + F.when(place >= own - 1, 1).otherwise(0)).cast("int"))
+
+    usual = (other(F.floor((others - 1) / 2)) + other(F.floor(others / 2))) / 2
+    above = F.col("calls") - F.col("usual")
+    surges = hours.withColumn("usual", usual).where(
+        (above > 0) & (above * above >= F.lit(z * z) * F.greatest("usual", F.lit(1.0))))
+    run = F.col("at") - F.row_number().over(Window.partitionBy("skill_id").orderBy("at"))
+
+    def start(at: Column) -> Column:
+        return F.timestamp_micros(at * F.lit(MICROS_PER_HOUR))
+
+    peak = F.max(F.struct(above.alias("above"), (-F.col("at")).alias("early"))).getField("early")
+    return surges.withColumn("run", run).groupBy("skill_id", "run").agg(
+        start(F.min("at")).alias("first_hour"), start(F.max("at")).alias("last_hour"), F.count(F.lit(1)).alias("hours"),
+        F.sum("calls").alias("calls"), F.sum("usual").alias("usual_calls"),
+        start(-peak).alias("peak_hour")).drop("run")
+
+
+# Expected results, and inputs of the staffing plan, as DuckDB SQL over views named like the tables.
 WEEKLY_LOADS_SQL = f"""
 WITH v AS ({HOURLY_CALL_VOLUME_BY_SKILL_SQL}),
 h AS (
@@ -93,3 +126,19 @@ SELECT skill_id, isodow(hour_start)::INTEGER AS weekday, hour(hour_start)::INTEG
   any_value(handle_seconds) AS handle_seconds
 FROM v LEFT JOIN h USING (skill_id) GROUP BY ALL
 """
+
+CALL_SURGE_INCIDENTS_SQL = f"""
+WITH v AS (SELECT * FROM ({HOURLY_CALL_VOLUME_BY_SKILL_SQL})),
+u AS (
+  SELECT a.skill_id, a.hour_start, any_value(a.calls) AS calls, median(b.calls) AS usual
+  FROM v a JOIN v b ON a.skill_id = b.skill_id AND a.hour_start <> b.hour_start
+    AND isodow(a.hour_start) = isodow(b.hour_start) AND hour(a.hour_start) = hour(b.hour_start)
+  GROUP BY a.skill_id, a.hour_start
+), s AS (
+  SELECT *, hour_start - to_hours(row_number() OVER (PARTITION BY skill_id ORDER BY hour_start)) AS run FROM u
+  WHERE calls > usual AND (calls - usual) ** 2 >= 25 * greatest(usual, 1)
+)
+SELECT skill_id, min(hour_start) AS first_hour, max(hour_start) AS last_hour, count(*) AS hours, sum(calls)::BIGINT AS calls,
+  sum(usual)::DOUBLE AS usual_calls, first(hour_start ORDER BY calls - usual DESC, hour_start) AS peak_hour
+FROM s GROUP BY skill_id, run
+"""
