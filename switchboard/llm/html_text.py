@@ -7,6 +7,7 @@ the largest sum among nodes whose density reaches the lowest one on the way from
 
 from __future__ import annotations
 
+import collections
 import html
 import itertools
 import math
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 from switchboard.llm.batches import text_udf
 
-TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""", re.S)
+TAG = re.compile(r"<(?:!--|(/?)([a-zA-Z][^\s/>]*+)|[!?/])")
+# Rest of a tag; a value in quotes can hold the tag's closing sign.
+REST = re.compile(r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
@@ -36,16 +38,22 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
 # Elements that never hold main text, and words in class, id or role that mark such parts. Wrappers of a whole page can
 # have such words too ("has-sidebar"), or be a form, so these parts go only if the running text is elsewhere.
 ASIDE = {"head", "nav", "footer", "aside", "button", "select", "menu", "dialog", "svg", "canvas", "object"}
-MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb",
-         "breadcrumbs", "comment", "comments", "complementary", "contentinfo", "cookie", "cookies", "disqus", "footer",
-         "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
-         "notices", "popup", "promo", "promotion", "related", "replies", "search", "share", "sharing", "sidebar",
-         "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Words for texts by others than the author: each such part is judged alone, as many readers can write more than the author.
+FOREIGN = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "comment", "comments", "cookie",
+           "cookies", "disqus", "login", "modal", "newsletter", "notice", "notices", "popup", "promo", "promotion",
+           "related", "replies", "signup", "sponsor", "sponsored", "subscribe"}
+# Words for places and features of a page: parts with the same words are judged together, as an article can be built of them.
+LAYOUT = {"banner", "breadcrumb", "breadcrumbs", "complementary", "contentinfo", "footer", "header", "masthead", "menu",
+          "nav", "navbar", "navigation", "search", "share", "sharing", "sidebar", "social", "toolbar", "widget"}
 
 # Text beside the densest part belongs to it down to this fraction of the density found on the way to the body.
 SECTION = 4
+# The body has furniture of its own, so it is taken only if its other text has at least this fraction of the part's density.
+EQUAL = 2
 # A part with a marked name is beside the main text if an article element next to it has at least this fraction of its text.
 BESIDE = 10
+# Parts with the same layout words are page furniture if they have at most this fraction of the running text.
+FURNITURE = 3
 
 
 class Page:
@@ -54,27 +62,39 @@ class Page:
     def __init__(self, source: str):
         self.parent, self.tag, self.end = [-1], ["html"], [0]
         self.chars, self.tags, self.link_chars, self.link_tags = [0], [0], [0], [0]
-        self.hides, self.marked = [False], [False]
+        self.hides, self.marked = [False], [""]
         self.texts: list[tuple[int, int, str]] = []
         self._parse(source)
         if any(self.marked):
             self._drop_marked()
 
     def _parse(self, source: str) -> None:
-        stack, block, hidden, links, at = [0], 0, 0, 0, 0
+        stack, block, hidden, links, at, quotes = [0], 0, 0, 0, 0, True
+        # Places in the stack of the open elements of each name, and of all open blocks.
+        places: dict[str, list[int]] = collections.defaultdict(list)
+        blocks: list[int] = []
         while True:
-            token = TOKEN.search(source, at)
-            text = source[at:token.start() if token else len(source)]
+            token, end, rest = TAG.search(source, at), 0, ""
+            if token and token[0] == "<!--":
+                end = source.find("-->", token.end()) + 3
+                end = end if end > 2 else len(source)
+            elif token:
+                whole = REST.match(source, token.end()) if quotes and token[2] else None
+                # Where no tag ends outside quotes any more, quotes are out of step, and the next closing sign counts.
+                quotes = quotes and (whole is not None or not token[2])
+                end = whole.end() if whole else source.find(">", token.end()) + 1
+                rest = source[token.end():end]
+            text = source[at:token.start() if end else len(source)]
             if text and not hidden:
                 node, text = stack[-1], html.unescape(text) if "&" in text else text
                 self.texts.append((node, block, text))
                 size = len(text) - text.count(" ")
                 self.chars[node] += size
                 self.link_chars[node] += size if links else 0
-            if not token:
+            if not end:
                 break
-            at = token.end()
-            closing, name, rest = token.groups()
+            at = end
+            closing, name = token.groups()
             if name is None:
                 continue
             name = name.lower()
@@ -89,31 +109,35 @@ class Page:
                     if name == "br":
                         self.texts.append((stack[-1], block, " "))
                 continue
+            depth = 0
             if closing:
-                depth = next((k for k in range(len(stack) - 1, 0, -1) if self.tag[stack[k]] == name), 0)
+                depth = places[name][-1] if places[name] else 0
             elif name in CLOSES:
                 ends, limits = CLOSES[name]
-                depth = next((k for k in range(len(stack) - 1, 0, -1) if self.tag[stack[k]] in ends | limits), 0)
-                depth = depth if self.tag[stack[depth]] in ends else 0
-            elif name in BLOCKS:
-                depth = next((k for k in range(len(stack) - 1, 0, -1) if self.tag[stack[k]] in BLOCKS), 0)
-                depth = depth if self.tag[stack[depth]] == "p" else 0
-            else:
-                depth = 0
+                depth, limit = (max((places[tag][-1] for tag in tags if places[tag]), default=0) for tags in (ends, limits))
+                depth = depth if depth > limit else 0
+            elif name in BLOCKS and blocks:
+                depth = blocks[-1] if self.tag[stack[blocks[-1]]] == "p" else 0
             while depth and len(stack) > depth:
                 node = stack.pop()
                 self.end[node] = len(self.tag)
                 hidden -= self.hides[node]
                 links -= self.tag[node] == "a"
+                places[self.tag[node]].pop()
+                if self.tag[node] in BLOCKS:
+                    blocks.pop()
             if closing:
                 continue
             node, parent = len(self.tag), stack[-1]
-            hides = self._hides(name, stack)
+            hides = name in ASIDE or name == "header" and not (places["article"] or places["main"])
             for values, value in ((self.parent, parent), (self.tag, name), (self.end, 0), (self.chars, 0),
                                   (self.link_chars, 0), (self.tags, int(not hidden and not hides)), (self.link_tags, 0)):
                 values.append(value)
             self.hides.append(hides)
-            self.marked.append(not hidden and not hides and self._marks(name, rest))
+            self.marked.append("" if hidden or hides else self._marks(name, rest))
+            places[name].append(len(stack))
+            if name in BLOCKS:
+                blocks.append(len(stack))
             stack.append(node)
             hidden += hides
             links += name == "a"
@@ -121,23 +145,22 @@ class Page:
         for node in stack:
             self.end[node] = len(self.tag)
 
-    def _hides(self, name: str, stack: list[int]) -> bool:
-        if name == "header":
-            return not any(self.tag[node] in ("article", "main") for node in stack)
-        return name in ASIDE
-
-    def _marks(self, name: str, rest: str) -> bool:
+    def _marks(self, name: str, rest: str) -> str:
+        """The words that mark a part as page furniture; foreign ones alone if there are any."""
         if name == "form":
-            return True
+            return name
         if name in ("body", "html", "article", "main", "header") or "=" not in rest:
-            return False
+            return ""
         values = " ".join("".join(m.groups("")[1:]) for m in ATTRIBUTE.finditer(rest)).lower()
-        return not MARKS.isdisjoint(re.split(r"[\s_-]+", values))
+        words = set(re.split(r"[\s_-]+", values))
+        return " ".join(sorted(words & FOREIGN or words & LAYOUT))
 
     def _drop_marked(self) -> None:
-        """Empty the marked parts, smallest first, but keep one that holds most of the running text left by then.
+        """Empty the marked parts, smallest first, but keep those that hold the running text.
 
-        A part beside an article or main element goes too, unless that has under 1 / BESIDE of the part's text.
+        A part with foreign words stays if it has most of the text left by then; parts with layout words stay if those
+        with the same words together have over 1 / FURNITURE of what the foreign ones leave. A part beside an article
+        or main element goes too, unless that has under 1 / BESIDE of the part's text.
         """
         running = list(map(operator.sub, self.chars, self.link_chars))
         before = [0, *itertools.accumulate(running)]
@@ -150,12 +173,21 @@ class Page:
             named[i] = named[up] or self.tag[i] in ("article", "main")
             beside[outer[i]] += running[i] if named[i] and not self.marked[i] else 0
         left, lost, dropped = before[-1], [0] * len(size), []
-        for i in sorted((i for i, marked in enumerate(self.marked) if marked), key=lambda i: (size[i], -i)):
+        parts = sorted((i for i, marked in enumerate(self.marked) if marked), key=lambda i: (size[i], -i))
+        foreign = {i for i in parts if not FOREIGN.isdisjoint(self.marked[i].split())}
+        for i in (i for i in parts if i in foreign):
             own = size[i] - lost[i]
             if 2 * own <= left or not named[i] and BESIDE * beside[outer[i]] >= own:
                 left, lost[i] = left - own, size[i]
                 dropped.append(i)
             lost[outer[i]] += lost[i]
+        together: dict[str, int] = collections.defaultdict(int)
+        for i in (i for i in parts if i not in foreign):
+            together[self.marked[i]] += max(0, size[i] - lost[i]) if self.marked[outer[i]] != self.marked[i] else 0
+        for i in (i for i in parts if i not in foreign):
+            own = size[i] - lost[i]
+            if FURNITURE * together[self.marked[i]] <= left or not named[i] and BESIDE * beside[outer[i]] >= own:
+                dropped.append(i)
         gone, stop = [False] * len(size), 0
         for i in sorted(dropped):
             for node in range(max(i, stop), self.end[i]):
@@ -203,7 +235,7 @@ class Page:
             rest = density(*(counts[outer] - counts[node] for counts in (chars, tags, link_chars, link_tags)))
             if self.tag[up] in ("article", "main"):
                 node = up
-            elif outer != body and rest * SECTION >= least:
+            elif rest * SECTION >= least if outer != body else rest * EQUAL >= dense[node]:
                 node = outer
             up = outer
         return node

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -134,6 +135,24 @@ def test_main_text_survives_marked_wrappers(wrapper):
     assert html_text.main_text(wrapper.format(short)) == "News\nIt rained."
 
 
+@pytest.mark.parametrize("mark", ["widget text", "share-story"])
+@pytest.mark.parametrize("parts", [2, 3, 6])
+def test_main_text_built_of_marked_parts_stays_whole(mark, parts):
+    article = [f"Sentence {i} of the story goes on for a while, with a comma and a full stop." for i in range(2 * parts)]
+    body = "".join(f'<div class="{mark}"><p>{a}</p><p>{b}</p></div>' for a, b in zip(article[::2], article[1::2]))
+    page = f'<body><nav>Home</nav>{body}<div class="sidebar"><p>Buy this now.</p></div><div class="ad">Cheap!</div></body>'
+    assert html_text.main_text(page).split("\n") == article
+
+
+@pytest.mark.parametrize("start,again,end", [
+    ("", "<a", ""), ("", '<a ="x>" ', ""), ("", "<!", ""), ("<p ", "= '", ">"), ("<div>", "<b>", "</i>"),
+    ("<div>" + "<b>" * 20_000, "<div></div>", ""), ("<ul>" + "<b>" * 20_000, "<li></li>", ""), ("", '<div class="widget">x', "")])
+def test_broken_pages_take_time_in_proportion_to_their_length(start, again, end):
+    began = time.process_time()
+    html_text.main_text(start + again * 60_000 + end * 60_000)
+    assert time.process_time() - began < 20
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold the template's own control strings.
     turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>x<|im_sep|> <\\|im_next|> <<SYS>>[INST]\\"), (1, 1, "user", None),
