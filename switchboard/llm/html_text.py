@@ -42,7 +42,7 @@ ASIDE = {"head", "nav", "footer", "aside", "button", "select", "menu", "dialog",
 FOREIGN = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "comment", "comments", "cookie",
            "cookies", "disqus", "login", "modal", "newsletter", "notice", "notices", "popup", "promo", "promotion",
            "related", "replies", "signup", "sponsor", "sponsored", "subscribe"}
-# Words for places and features of a page: parts with the same words are judged together, as an article can be built of them.
+# Words for places and features of a page: parts named alike are judged together, as an article can be built of them.
 LAYOUT = {"banner", "breadcrumb", "breadcrumbs", "complementary", "contentinfo", "footer", "header", "masthead", "menu",
           "nav", "navbar", "navigation", "search", "share", "sharing", "sidebar", "social", "toolbar", "widget"}
 
@@ -52,7 +52,7 @@ SECTION = 4
 EQUAL = 2
 # A part with a marked name is beside the main text if an article element next to it has at least this fraction of its text.
 BESIDE = 10
-# Parts with the same layout words are page furniture if they have at most this fraction of the running text.
+# Parts named alike, with a layout word, are page furniture if they have at most this fraction of the running text.
 FURNITURE = 3
 
 
@@ -146,20 +146,20 @@ class Page:
             self.end[node] = len(self.tag)
 
     def _marks(self, name: str, rest: str) -> str:
-        """The words that mark a part as page furniture; foreign ones alone if there are any."""
+        """Names without numbers of a part that they mark as page furniture; for foreign parts only FOREIGN's words."""
         if name == "form":
             return name
         if name in ("body", "html", "article", "main", "header") or "=" not in rest:
             return ""
         values = " ".join("".join(m.groups("")[1:]) for m in ATTRIBUTE.finditer(rest)).lower()
         words = set(re.split(r"[\s_-]+", values))
-        return " ".join(sorted(words & FOREIGN or words & LAYOUT))
+        return " ".join(words & FOREIGN) or re.sub(r"\d+", "", values) * (not LAYOUT.isdisjoint(words))
 
     def _drop_marked(self) -> None:
         """Empty the marked parts, smallest first, but keep those that hold the running text.
 
         A part with foreign words stays if it has most of the text left by then; parts with layout words stay if those
-        with the same words together have over 1 / FURNITURE of what the foreign ones leave. A part beside an article
+        named alike in the same part together have over 1 / FURNITURE of what the foreign ones leave. A part beside an article
         or main element goes too, unless that has under 1 / BESIDE of the part's text.
         """
         running = list(map(operator.sub, self.chars, self.link_chars))
@@ -181,12 +181,13 @@ class Page:
                 left, lost[i] = left - own, size[i]
                 dropped.append(i)
             lost[outer[i]] += lost[i]
-        together: dict[str, int] = collections.defaultdict(int)
-        for i in (i for i in parts if i not in foreign):
-            together[self.marked[i]] += max(0, size[i] - lost[i]) if self.marked[outer[i]] != self.marked[i] else 0
-        for i in (i for i in parts if i not in foreign):
-            own = size[i] - lost[i]
-            if FURNITURE * together[self.marked[i]] <= left or not named[i] and BESIDE * beside[outer[i]] >= own:
+        together: dict[tuple[int, str], int] = collections.defaultdict(int)
+        layout = [i for i in parts if i not in foreign]
+        for i in layout:
+            together[outer[i], self.marked[i]] += size[i] - lost[i]
+        for i in layout:
+            own = together[outer[i], self.marked[i]]
+            if FURNITURE * own <= left or not named[i] and BESIDE * beside[outer[i]] >= own:
                 dropped.append(i)
         gone, stop = [False] * len(size), 0
         for i in sorted(dropped):
