@@ -2,7 +2,8 @@
 
 Short word n-grams of the test items are seeds. A seed that a training text shares says where a copy could lie. At every
 such place, Smith-Waterman alignment of the item's words with the surrounding words gives the share of the item that the
-text repeats in order. How often a seed occurs elsewhere does not matter, so a copy is found whatever other copies exist.
+text repeats in order. Places that share too few words with the item for the least score are left out before, so common
+phrases cost little. How often a seed occurs elsewhere does not matter: a copy is found whatever other copies exist.
 """
 
 from __future__ import annotations
@@ -95,6 +96,18 @@ def alignment_scores(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return result
 
 
+def may_reach(pairs: list[tuple[np.ndarray, np.ndarray]], least: float) -> np.ndarray:
+    """Whether enough words of each first sequence occur in the second one for an alignment score of at least least.
+
+    Every word of an item can match once at most, so no place that could reach the score is left out.
+    """
+    sizes, lengths = (np.fromiter((len(pair[k]) for pair in pairs), np.int64, len(pairs)) for k in (0, 1))
+    place = np.arange(len(pairs), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    items, texts = (np.concatenate([pair[k] for pair in pairs]) + np.repeat(place, n) for k, n in ((0, sizes), (1, lengths)))
+    shared = np.bincount(np.repeat(np.arange(len(pairs)), sizes), np.isin(items, texts), len(pairs))
+    return shared / sizes >= least
+
+
 def contaminated_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           item_col: str = "item_id", item_text_col: str = "text", least_score: float = 0.4) -> DataFrame:
     """(id, item, score, first_word, n_words) of every document and test item it repeats, with the best place.
@@ -120,9 +133,12 @@ def _passages(docs: DataFrame, items: TestItems, kinds: list[DataType], id_col:
         found = []
         places = items.places(Texts(column))
         while part := list(itertools.islice(places, PLACES)):
-            scores = alignment_scores([(items.words[items.edges[i]:items.edges[i + 1]], words) for _, i, _, words in part])
-            found += [(text, items.ids[i], score, first, len(words))
-                      for (text, i, first, words), score in zip(part, scores) if score >= least]
+            pairs = [(items.words[items.edges[i]:items.edges[i + 1]], words) for _, i, _, words in part]
+            near = np.flatnonzero(may_reach(pairs, least))
+            scores = alignment_scores([pairs[k] for k in near])
+            for (text, i, first, words), score in zip((part[k] for k in near), scores):
+                if score >= least:
+                    found.append((text, items.ids[i], score, first, len(words)))
         text, item, score, first, size = zip(*found) if found else ((),) * 5
         return [ids.take(pa.array(text, pa.int64())), pa.array(item, item_type), pa.array(score, pa.float64()),
                 pa.array(first, pa.int64()), pa.array(size, pa.int64())]

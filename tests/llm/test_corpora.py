@@ -6,6 +6,8 @@ import random
 import re
 import uuid
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from switchboard.llm import components, decontamination, near_copies, warc
@@ -94,6 +96,31 @@ def test_edited_copies_of_test_items_are_found(spark):
     assert {(row.id, row.item) for row in found.collect()} == leaked
 
 
+def alignment(item, text):
+    """Smith-Waterman score by its definition, over that of a full copy."""
+    score = [[0] * (len(text) + 1) for _ in range(len(item) + 1)]
+    for i, a in enumerate(item, 1):
+        for j, b in enumerate(text, 1):
+            score[i][j] = max(0, score[i - 1][j - 1] + (2 if a == b else -1), score[i - 1][j] - 1, score[i][j - 1] - 1)
+    return max(map(max, score)) / (2 * len(item))
+
+
+def test_alignment_matches_its_definition_and_its_bound_loses_nothing():
+    draw = random.Random(8)
+    pairs = [tuple(np.array(draw.choices(range(2, wide + 2), k=draw.randint(3, 25)), np.uint64) for _ in "ab") for wide in (3, 9, 40) for _ in range(80)]
+    expected = [alignment(*map(list, pair)) for pair in pairs]
+    assert decontamination.alignment_scores(pairs).tolist() == expected
+    near = decontamination.may_reach(pairs, 0.4)
+    assert 0 < near.sum() < len(pairs) and all(near[i] for i, score in enumerate(expected) if score >= 0.4)
+
+
+def test_a_common_phrase_needs_no_alignment():
+    items = decontamination.TestItems([(i, " ".join(f"i{i}x{k}" for k in range(12)) + " one of the") for i in range(50)])
+    texts = decontamination.Texts(pa.array([" ".join(f"d{i}x{k}" for k in range(20)) + " one of the rest" for i in range(20)]))
+    pairs = [(items.words[items.edges[i]:items.edges[i + 1]], words) for _, i, _, words in items.places(texts)]
+    assert len(pairs) == 1000 and not decontamination.may_reach(pairs, 0.4).any()
+
+
 def test_an_edited_copy_is_found_beside_many_exact_ones(spark):
     item = [f"w{i}" for i in range(30)]
     edited = list(item)
