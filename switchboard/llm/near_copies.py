@@ -85,18 +85,40 @@ def set_classes(sets: np.ndarray, borders: np.ndarray) -> np.ndarray:
     return mixed(sums_between(mixed(sets ^ np.uint64(0x5851F42D4C957F2D)), borders) + np.diff(borders).astype(np.uint64)).view(np.int64)
 
 
+def vector_lengths(sizes: np.ndarray) -> np.ndarray:
+    """Coordinates of the count vectors of sets of these sizes: powers of two."""
+    return LEAST << np.maximum(0, np.ceil(np.log2(np.maximum(sizes, 1) / GROUP_SIZE / LEAST))).astype(np.int64)
+
+
+def packed_counts(counts: np.ndarray) -> bytes:
+    """A count vector with two counts per byte, or one if any needs more than four bits."""
+    return (counts if counts.max() > 15 else counts[::2] | counts[1::2] << 4).tobytes()
+
+
+def unpacked_counts(vectors: list[bytes], lengths: np.ndarray) -> np.ndarray:
+    """All vectors' counts, one after the other; a vector with fewer bytes than coordinates has two counts per byte."""
+    data = np.frombuffer(b"".join(vectors), np.uint8)
+    held = np.fromiter(map(len, vectors), dtype=np.int64, count=len(vectors))
+    double = np.repeat(held < lengths, held)
+    last = np.cumsum(1 + double)[double] - 1
+    counts = np.repeat(data, 1 + double)
+    counts[last - 1] &= 15
+    counts[last] >>= 4
+    return counts
+
+
 def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per document: id, class, size of its set and counts per group."""
 
     def sign(ids, column):
         sets, borders = shingle_sets(Texts(column))
-        groups = LEAST << np.maximum(0, np.ceil(np.log2(np.maximum(np.diff(borders), 1) / GROUP_SIZE / LEAST))).astype(np.int64)
+        groups = vector_lengths(np.diff(borders))
         edges = np.r_[0, np.cumsum(groups)]
         rows = np.repeat(np.arange(len(ids)), np.diff(borders))
         group = (sets >> np.uint64(20)).astype(np.int64) & (groups[rows] - 1)
         counts = np.minimum(np.bincount(edges[rows] + group, minlength=edges[-1]), 255).astype(np.uint8)
         return [ids, set_classes(sets, borders), np.diff(borders),
-                pa.array([counts[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())]
+                pa.array([packed_counts(counts[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary())]
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     return map_texts(docs, id_col, text_col, lambda: sign, f"id {kind}, class long, size long, counts binary")
@@ -217,8 +239,8 @@ class Points:
     """Count vectors of several classes; their lengths are powers of two, so that a longer one folds to a shorter one."""
 
     def __init__(self, vectors: list[bytes], sizes: np.ndarray, percent: int):
-        self.data, self.sizes, self.percent = np.frombuffer(b"".join(vectors), np.uint8), sizes, percent
-        self.length = np.fromiter(map(len, vectors), dtype=np.int64, count=len(vectors))
+        self.length, self.sizes, self.percent = vector_lengths(sizes), sizes, percent
+        self.data = unpacked_counts(vectors, self.length)
         self.start = np.cumsum(self.length) - self.length
 
     def folded(self, rows: np.ndarray, length: int, to: int) -> np.ndarray:

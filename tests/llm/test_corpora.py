@@ -52,6 +52,16 @@ def test_near_copy_groups_match_brute_force(spark, monkeypatch, cell):
     assert near_copies.near_copy_components(docs.limit(0)).count() == 0
 
 
+def test_count_vectors_survive_packing():
+    draw = np.random.default_rng(3)
+    sizes = np.array([1, 40, 90, 700, 64])
+    vectors = [draw.integers(0, high, n).astype(np.uint8) for n, high in zip(near_copies.vector_lengths(sizes), (16, 4, 256, 3, 17))]
+    vectors[4][0] = 16
+    packed = [near_copies.packed_counts(v) for v in vectors]
+    assert [len(v) // len(p) for v, p in zip(vectors, packed)] == [2, 2, 1, 2, 1]
+    assert (near_copies.unpacked_counts(packed, near_copies.vector_lengths(sizes)) == np.concatenate(vectors)).all()
+
+
 def test_spanning_forest_keeps_components_and_no_circle(spark):
     draw = random.Random(4)
     links = [(draw.randrange(40) + 100 * g, draw.randrange(40) + 100 * g) for g in range(5) for _ in range(400)]
