@@ -44,6 +44,8 @@ SHARED = 256
 COMMON = 8
 MOST_COMMON = 1 << 19
 FILTER_BITS = 26
+# The two counts that each byte of a packed vector holds, as bytes of their own.
+COUNT_PAIRS = (np.arange(256) & 15 | np.arange(256) >> 4 << 8).astype("<u2")
 
 
 def shingle_sets(texts: Texts, n: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -97,14 +99,10 @@ def packed_counts(counts: np.ndarray) -> bytes:
 
 def unpacked_counts(vectors: list[bytes], lengths: np.ndarray) -> np.ndarray:
     """All vectors' counts, one after the other; a vector with fewer bytes than coordinates has two counts per byte."""
-    data = np.frombuffer(b"".join(vectors), np.uint8)
-    held = np.fromiter(map(len, vectors), dtype=np.int64, count=len(vectors))
-    double = np.repeat(held < lengths, held)
-    last = np.cumsum(1 + double)[double] - 1
-    counts = np.repeat(data, 1 + double)
-    counts[last - 1] &= 15
-    counts[last] >>= 4
-    return counts
+    if all(len(vector) < length for vector, length in zip(vectors, lengths)):
+        return COUNT_PAIRS[np.frombuffer(b"".join(vectors), np.uint8)].view(np.uint8)
+    whole = (v if len(v) == n else COUNT_PAIRS[np.frombuffer(v, np.uint8)].tobytes() for v, n in zip(vectors, lengths.tolist()))
+    return np.frombuffer(b"".join(whole), np.uint8)
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

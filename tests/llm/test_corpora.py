@@ -60,6 +60,7 @@ def test_count_vectors_survive_packing():
     packed = [near_copies.packed_counts(v) for v in vectors]
     assert [len(v) // len(p) for v, p in zip(vectors, packed)] == [2, 2, 1, 2, 1]
     assert (near_copies.unpacked_counts(packed, near_copies.vector_lengths(sizes)) == np.concatenate(vectors)).all()
+    assert (near_copies.unpacked_counts(packed[:2], near_copies.vector_lengths(sizes[:2])) == np.concatenate(vectors[:2])).all()
 
 
 def test_spanning_forest_keeps_components_and_no_circle(spark):
