@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, TimestampType
+from pyspark.sql.types import IntegralType, StringType, StructField, TimestampType
 
 from switchboard.sources.tables import DEFAULT_NULL_TOKENS, read_table, table_path, write_table
 
@@ -24,6 +24,8 @@ def column_report(df: DataFrame, table: str) -> DataFrame:
         if isinstance(field.dataType, TimestampType):
             return F.lit(None).cast("double")
         size = F.char_length(value) if isinstance(field.dataType, StringType) else value
+        if isinstance(field.dataType, IntegralType):
+            size = value.cast("decimal(20,0)")  # identifiers can add up to more than a bigint holds
         return F.coalesce(F.sum(size).cast("double"), F.lit(0.0))
 
     measured = df.agg(F.count(F.lit(1)).alias("rows"), F.array(*[

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from switchboard.operators.ordering import first_rows
+from switchboard.sources.exports import column_report
 from switchboard.sources.tables import DEFAULT_NULL_TOKENS, read_table
 from tests.conftest import table_root
 
@@ -58,6 +59,11 @@ def test_csv_without_a_needed_header_fails(spark):
         read_table(spark, folder, "skills", fmt="csv")
 
 
+def test_column_report_adds_up_large_identifiers(spark):
+    df = spark.createDataFrame([(2**62, 1.5), (2**62, None), (2**62, 2.0), (None, None)], "id long, x double")
+    assert sorted(map(tuple, column_report(df, "t").collect())) == [("t", "id", 4, 1, 3.0 * 2**62), ("t", "x", 4, 2, 3.5)]
+
+
 def test_first_rows(spark):
     df = spark.range(100).select((F.col("id") * 7 % 100).alias("k"))
     assert [r.k for r in first_rows(df, ["k"], 3).collect()] == [0, 1, 2]
