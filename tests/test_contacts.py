@@ -46,3 +46,12 @@ def test_window_sums_match_brute_force(spark):
     assert result.keys() == expected.keys()
     for i, (count, total) in expected.items():
         assert result[i] == (count, pytest.approx(total, abs=1e-6, rel=1e-12))
+
+
+def test_windows_with_one_end_are_summed_together(spark):
+    events = spark.createDataFrame([("a", at, float(at)) for at in range(40)] + [("b", 3, None)], "k string, at long, v double")
+    points = spark.createDataFrame([(1, "a", 35, 3, 20), (2, "a", 12, 12, -9), (3, "b", 9, 0, 4), (4, "c", 9, 0, 4)], "id int, k string, end long, far long, near long")
+    found = window_sums(points, events, "k", "id", {"total": "v"}, 10, {"_far": "far", "_near": "near"})
+    assert found.columns == ["id", "events_far", "total_far", "events_near", "total_near"]
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 32, float(sum(range(3, 35))), 15, float(sum(range(20, 35)))), (2, 0, 0.0, 12, 66.0), (3, 1, 0.0, 0, 0.0), (4, 0, 0.0, 0, 0.0)]
