@@ -88,7 +88,7 @@ def _fit_or_load(spark: SparkSession, root: str, kind: str, pipeline: Callable[[
         found = latest_version(spark, kind, root)
         if found:
             return PipelineModel.load(f"{found}/model")
-    train = sized_for_fit(train).persist()
+    train = sized_for_fit(train, even=True).persist()
     try:
         model = pipeline(train).fit(train)
     finally:
@@ -118,7 +118,7 @@ def attrition_random_forest(spark: SparkSession, root: str, refit: bool = False)
 
 def attrition_boosted_trees(spark: SparkSession, root: str, rounds: int = 200, refit: bool = False) -> DataFrame:
     """Boosted trees (depth 5, 200 rounds) on an 80/20 split."""
-    rows = model_rows(spark, root, fraction=0.8)
+    rows = stored(model_rows(spark, root, fraction=0.8))
     model = _fit_or_load(spark, root, f"attrition_boosted_{rounds}",
                          lambda train: boosted_pipeline(_bins(train), rounds),
                          rows.where("split = 'train'"), refit)

@@ -14,6 +14,7 @@ from switchboard.operators.ordering import (
     with_positions,
 )
 from switchboard.operators.profiling import standardise
+from switchboard.session import sized_for_fit
 
 
 def test_positions_are_exact_with_ties_and_groups(spark):
@@ -79,3 +80,10 @@ def test_positions_spread_rows_that_tie_in_the_first_column(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert n == 4000 and out.where("position != id + 1").isEmpty()
     assert len(out.inputFiles()) > 4
+
+
+def test_large_training_sets_are_dealt_evenly(spark):
+    uneven = spark.range(0, 100_000, 1, 2).union(spark.range(0, 3_000, 1, 10))
+    sizes = [r["count"] for r in sized_for_fit(uneven, even=True).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) % spark.sparkContext.defaultParallelism == 0
+    assert sum(sizes) == 103_000 and max(sizes) - min(sizes) <= 100
