near_copies: let versions of a text meet in a few blocks

Symptom: Grouping near-copies sent each document's count vector to a block for every rare shingle it shares, twice over; a text with many edited versions had up to 503 such blocks.
Evidence: On 0.51 GB of documents, 864,948 rows with vectors were dealt out to be compared, and the two comparisons took most of the task time. Most blocks of a family of versions held nearly the same documents.
Fix: A block is named after its two smallest members, so blocks that overlap much become one. All pairs of a block still meet, and the groups found are the same.
Effect: at 0.6 GB of input CPU 990 -> 984 s, shuffle 2.58 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.49 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 173 -> 140 MB; at 6 GB of input CPU 13759 -> 10215 s, shuffle 37.68 -> 32.95 GB, spill 0.00 -> 0.00 GB, read 35.95 -> 35.57 GB, longest task 76 -> 39 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 1255 -> 723 s, shuffle 0.66 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.10 GB, longest task 63 -> 33 s, peak JVM execution memory of a task 141 -> 139 MB.

@@ -3,7 +3,7 @@
 1. Every text becomes a set of shingle hashes. Texts with equal sets form one class, and only classes are compared.
 2. Sets of similarity t share one of their first (1 - t) n + 1 shingles in any common order. Rare shingles come first,
    so a passage that many documents hold rarely decides. Classes that share such a shingle form a block, cut where
-   their sizes differ too much for similar sets.
+   their sizes differ too much for similar sets. Blocks that overlap much are joined.
 3. Shingles are hashed into groups, and a class's counts per group are a point. The sum of the smaller counts bounds
    the overlap of two sets. An R-tree over the points of a block finds the pairs that this bound allows. Points have
    a coordinate per GROUP_SIZE shingles, as few large groups would bound nothing; the tree sees them folded to LEAST.
@@ -165,7 +165,12 @@ def prefixes(sets: np.ndarray, borders: np.ndarray, percent: int, common: np.nda
 
 
 def shared_blocks(docs: DataFrame, text_col: str, percent: int, common: list[tuple[int, int]]) -> DataFrame:
-    """(block, class) for all classes that share a prefix shingle with another class; equal blocks are given once.
+    """(block, class) for all classes that share a prefix shingle with another class.
+
+    A block is named after its two smallest classes, and blocks of one name are one. Versions of a text share many
+    shingles, each with most of the others, so they meet in a few blocks instead of one per shingle. Classes are hashes:
+    two sets of classes have the same two smallest with a chance of about the square of their similarity, so blocks with
+    little in common stay apart.
 
     Shingles travel packed: one row per slice of texts and range of shingles, not one row per shingle.
     """
@@ -220,14 +225,16 @@ def shared_blocks(docs: DataFrame, text_col: str, percent: int, common: list[tup
             near = (shingle[1:] == shingle[:-1]) & (100 * size[:-1] >= percent * size[1:])
             start = np.flatnonzero(np.r_[True, ~near]) if len(shingle) else np.empty(0, np.int64)
             borders = np.r_[start, len(shingle)]
-            block = mixed(sums_between(mixed(klass.view(np.uint64)), borders))
-            _, first = np.unique(block, return_index=True)
+            _, first = np.unique(sums_between(mixed(klass.view(np.uint64)), borders), return_index=True)
             wanted = np.zeros(len(start), dtype=bool)
             wanted[first] = True
             wanted &= np.diff(borders) > 1
-            member = np.repeat(wanted, np.diff(borders))
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(block, np.diff(borders))[member].view(np.int64)),
-                                              pa.array(klass[member])], names=["block", "class"])
+            klass, members = klass[np.repeat(wanted, np.diff(borders))], np.diff(borders)[wanted]
+            run = np.repeat(np.arange(len(members)), members)
+            klass = klass[np.lexsort((klass, run))]
+            least = np.cumsum(members) - members
+            block = mixed(mixed(klass[least].view(np.uint64)) + klass[least + 1].view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(block[run].view(np.int64)), pa.array(klass)], names=["block", "class"])
 
     packed = docs.select(text_col).mapInArrow(cut, "part long, shingles binary, classes binary, sizes binary")
     return packed.repartition(ranges, "part").mapInArrow(meet, "block long, class long").distinct()

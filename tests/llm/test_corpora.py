@@ -52,6 +52,25 @@ def test_near_copy_groups_match_brute_force(spark, monkeypatch, cell):
     assert near_copies.near_copy_components(docs.limit(0)).count() == 0
 
 
+def test_versions_of_a_text_meet_in_few_blocks(spark):
+    draw = random.Random(6)
+    base, texts = [f"w{i}" for i in range(400)], []
+    for _ in range(40):
+        words = list(base)
+        for _ in range(8):
+            words[draw.randrange(len(words))] = f"q{draw.getrandbits(40)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame([(text,) for text in texts + texts[:5] + ["", None]], "text string").repartition(3)
+    rows = near_copies.shared_blocks(docs, "text", 75, []).collect()
+    assert len(rows) == len(set(rows)) < 40 * 15
+    blocks = {}
+    for block, klass in rows:
+        blocks.setdefault(block, set()).add(klass)
+    assert len({klass for _, klass in rows}) == 40
+    # All pairs of versions are similar enough to be linked, so each of them has to meet somewhere.
+    assert len({frozenset((a, b)) for members in blocks.values() for a in members for b in members if a != b}) == 40 * 39 // 2
+
+
 def test_count_vectors_survive_packing():
     draw = np.random.default_rng(3)
     sizes = np.array([1, 40, 90, 700, 64])
